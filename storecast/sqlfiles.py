@@ -20,8 +20,10 @@ def with_curated(package_file: str, name: str, curated_file: str = "curated_sale
     from storecast.plans import __file__ as plans_file
 
     curated = read_sql(plans_file, curated_file)
-    body = read_sql(package_file, name)
-    return f"WITH curated AS (\n{_strip_comments(curated)}\n)\n{_strip_comments(body)}"
+    body = _strip_comments(read_sql(package_file, name)).lstrip()
+    if body[:4].upper() == "WITH":
+        body = "," + body[4:]
+    return f"WITH curated AS (\n{_strip_comments(curated)}\n)\n{body}"
 
 
 def _strip_comments(sql: str) -> str:
