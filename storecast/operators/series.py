@@ -42,12 +42,17 @@ def number_rows(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_mono", F.monotonically_increasing_id())
               .checkpoint(eager=True))
+    # One row per partition: a table bounded by the partition count, collected
+    # once and joined back by broadcast.
     sizes = (tagged.groupBy("_part")
-             .agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_mono0")))
-    # One row per partition: a bounded table, so a window without a key is fine.
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    return (tagged.join(F.broadcast(sizes.select("_part", "_start", "_mono0")), "_part")
+             .agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_mono0"))
+             .orderBy("_part").collect())
+    offsets, start = [], 0
+    for r in sizes:
+        offsets.append((r["_part"], start, r["_mono0"]))
+        start += r["_n"]
+    table = df.sparkSession.createDataFrame(offsets, "_part int, _start long, _mono0 long")
+    return (tagged.join(F.broadcast(table), "_part")
             .withColumn(POS, F.col("_start") + F.col("_mono") - F.col("_mono0"))
             .drop("_part", "_mono", "_start", "_mono0"))
 
