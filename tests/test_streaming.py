@@ -23,3 +23,28 @@ def test_ingest_stream_restart_equals_batch(spark, sf01, tmp_path):
     batch_rows, _ = ingest.ingest(requests, str(tmp_path / "blog"), str(tmp_path / "bq"))
     want = batch_rows.select("request_id", "record_index", "store", "weekly_sales").collect()
     assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
+
+
+def test_anomaly_stream_equals_batch_zscores(spark, sf01):
+    from storecast.streaming import anomaly_stream
+
+    got = anomaly_stream.streamed_outliers(spark, sf01).collect()
+    requests = spark.read.parquet(f"{sf01}/ingest_requests.parquet")
+    recs = ingest.accepted_records(ingest.checked_requests(requests)).filter("weekly_sales >= 0")
+    m = recs.agg(F.avg("weekly_sales").alias("mu"), F.stddev_samp("weekly_sales").alias("s")).first()
+    want = recs.withColumn("z", (F.col("weekly_sales") - m.mu) / m.s).filter(F.abs("z") > 2).collect()
+    assert sorted((r.request_id, r.record_index) for r in got) == \
+        sorted((r.request_id, r.record_index) for r in want)
+    zs = {(r.request_id, r.record_index): r.z for r in want}
+    for r in got:
+        assert abs(r.z_score - zs[(r.request_id, r.record_index)]) < 1e-9
+
+
+def test_search_stream_equals_batch(spark, sf01):
+    from storecast.plans import retrieval
+    from storecast.streaming import search_stream
+
+    got = search_stream.streamed_answers(spark, sf01).collect()
+    want = retrieval.searched_documents(spark, sf01).collect()
+    assert sorted((r.query_id, r.rank, r.content) for r in got) == \
+        sorted((r.query_id, r.rank, r.content) for r in want)
