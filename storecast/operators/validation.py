@@ -120,28 +120,35 @@ def record_problems(e: Column) -> Column:
     return F.when(_kind(e).startswith("OBJECT"), fields).otherwise(F.array(F.lit("not an object")))
 
 
-def sales_request_check(body: Column) -> dict[str, Column]:
-    """Validation of one sales upload body.
+def check_sales_requests(requests: DataFrame, body: str = "body") -> DataFrame:
+    """Validation of sales upload bodies, appended as columns.
 
-    Returns ``records`` (array<variant> or null), ``accepted``, ``n_records``
+    Adds ``_records`` (array<variant> or null), ``accepted``, ``n_records``
     (the records array length, null without one) and ``reason`` (null exactly
-    when accepted).
+    when accepted).  The steps are separate projections, so each body is
+    parsed once and each record checked once, however often later
+    expressions refer to them.
     """
-    v = parse_body(body)
-    records = envelope_array(v, "records")
-    per_record = F.transform(records, record_problems)
-    problems = F.filter(
-        F.transform(per_record, lambda p, i: F.when(
+    parsed = requests.withColumn("_v", parse_body(F.col(body)))
+    parsed = parsed.withColumn("_kind", _kind(F.col("_v")))
+    with_records = parsed.withColumn(
+        "_records", F.when(F.col("_kind").startswith("OBJECT"),
+                           F.try_variant_get(F.col("_v"), "$.records", "array<variant>")))
+    with_problems = with_records.withColumn(
+        "_problems",
+        F.filter(F.transform(F.transform("_records", record_problems), lambda p, i: F.when(
             F.size(p) > 0,
             F.concat(F.lit("record "), i.cast("string"), F.lit(": bad "), F.array_join(p, ",")))),
-        lambda p: p.isNotNull())
-    reason = (F.when(body.isNull(), F.lit("null body"))
-              .when(v.isNull(), F.lit("malformed JSON"))
-              .when(~_kind(v).startswith("OBJECT"), F.lit("body is not a JSON object"))
-              .when(records.isNull(), F.lit("no records array"))
-              .when(F.size(problems) > 0, problems[0]))
-    return {"records": records, "accepted": reason.isNull(),
-            "n_records": F.size(records).cast("int"), "reason": reason}
+            lambda p: p.isNotNull()))
+    reason = (F.when(F.col(body).isNull(), F.lit("null body"))
+              .when(F.col("_v").isNull(), F.lit("malformed JSON"))
+              .when(~F.col("_kind").startswith("OBJECT"), F.lit("body is not a JSON object"))
+              .when(F.col("_records").isNull(), F.lit("no records array"))
+              .when(F.size("_problems") > 0, F.col("_problems")[0]))
+    checked = with_problems.withColumn("reason", reason)
+    return (checked.withColumn("accepted", F.col("reason").isNull())
+            .withColumn("n_records", F.size("_records").cast("int"))
+            .drop("_v", "_kind", "_problems"))
 
 
 def typed_record(e: Column) -> list[Column]:
