@@ -36,11 +36,13 @@ def test_many_tiles_match_brute_force(spark, monkeypatch):
         assert [x[1] for x in sorted(got[i])] == [f"d{j:03d}" for j in order]
 
 
-def test_approx_recall(spark, sf01):
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1"])
+def test_approx_recall(spark, data_dir, sf):
     from storecast.plans import retrieval
 
-    exact = retrieval.cosine_hits(spark, sf01).collect()
-    approx = retrieval.approx_cosine_hits(spark, sf01).collect()
+    folder = f"{data_dir}/{sf}"
+    exact = retrieval.cosine_hits(spark, folder).collect()
+    approx = retrieval.approx_cosine_hits(spark, folder).collect()
     want, got = {}, {}
     for r in exact:
         want.setdefault(r.query_id, set()).add(r.doc_id)
