@@ -120,3 +120,14 @@ def test_explode_counts_match_arrays(spark, sf01):
             if isinstance(arr, list) and arr:
                 want[r.request_id] = len(arr)
     assert got == want
+
+
+@pytest.mark.parametrize("fn,sql", [("duplicate_uploads", "duplicate_uploads"), ("late_uploads", "late_uploads")])
+def test_upload_reports_match_reference_sql(spark, sf01, fn, sql):
+    from conftest import canon, duck_rows
+    from storecast.plans import __file__ as plans_file
+    from storecast.sqlfiles import read_sql
+
+    got = getattr(ingest, fn)(spark, sf01).collect()
+    want = duck_rows(sf01, read_sql(plans_file, sql))
+    assert canon(got) == canon(want)
