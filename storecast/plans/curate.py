@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from storecast.functions.dates import DAY_FIRST, ISO_DATE, parse_date_strict
+from storecast.functions.dates import DAY_FIRST, parse_date_strict
 from storecast.operators import cleaning, features, stats
 from storecast.operators.series import POS, position_in_series
 from storecast.schemas import CURATED_COLUMNS, RAW_SALES_SCHEMA, SALES_FIELDS
@@ -147,8 +147,11 @@ def _kept_numbered(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def series_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each kept row's 1-based position within its store."""
+    """Each kept row's 1-based position within its store; the curated layer
+    is saved in (store, date) order on the way."""
     numbered = _kept_numbered(spark, tables_dir)
+    staged, curated_path = layer_paths(spark, tables_dir)
+    write_layers(curate_numbered(numbered).drop(POS), staged, curated_path)
     return (position_in_series(numbered, features.SERIES_KEYS)
             .select("store", "date", "weekly_sales",
                     F.col("row_in_series").alias("row_in_store")))
@@ -206,5 +209,3 @@ def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twelve model features of the complete curated rows, in model order."""
     return cleaning.select_features(complete_curated(spark, tables_dir))
 
-
-__all__ = ["DAY_FIRST", "ISO_DATE", "curate", "clean_sales", "write_layers", "load_or_rebuild"]

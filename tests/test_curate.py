@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import canon, duck_rows
 from storecast.plans import __file__ as plans_file

@@ -2,7 +2,6 @@ import json
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from storecast.plans import ingest
 
