@@ -88,14 +88,19 @@ def exact_quantile_rank(df: DataFrame, col: str, rank: int, lo: float, hi: float
 def exact_median(df: DataFrame, col: str) -> float | None:
     """Exact median of non-null ``col``: the mean of the two middle values for
     an even count, as pandas and SQL define it; None for no values."""
-    row = df.agg(F.count(col).alias("n"), F.min(col).alias("lo"), F.max(col).alias("hi")).first()
-    n = row["n"]
-    if not n:
-        return None
-    lo_rank, hi_rank = (n - 1) // 2, n // 2
-    a = exact_quantile_rank(df, col, lo_rank, row["lo"], row["hi"])
-    b = a if hi_rank == lo_rank else exact_quantile_rank(df, col, hi_rank, row["lo"], row["hi"])
-    return (a + b) / 2.0
+    # The narrowing passes scan only this one column, kept close at hand.
+    values = df.select(col).filter(F.col(col).isNotNull()).persist()
+    try:
+        row = values.agg(F.count(col).alias("n"), F.min(col).alias("lo"), F.max(col).alias("hi")).first()
+        n = row["n"]
+        if not n:
+            return None
+        lo_rank, hi_rank = (n - 1) // 2, n // 2
+        a = exact_quantile_rank(values, col, lo_rank, row["lo"], row["hi"])
+        b = a if hi_rank == lo_rank else exact_quantile_rank(values, col, hi_rank, row["lo"], row["hi"])
+        return (a + b) / 2.0
+    finally:
+        values.unpersist()
 
 
 def approx_median(df: DataFrame, col: str, rank_error: float = 0.001) -> Column:
