@@ -60,3 +60,13 @@ def test_fixed_score_labels(spark):
     assert (out[1].label, out[1].confidence) == ("High Sales Day", 0.8)
     assert (out[2].label, out[2].confidence) == ("Low Sales Day", 0.75)
     assert (out[3].prediction, out[3].confidence) == (0, 0.5)
+
+
+def test_batch_envelopes_skip_incomplete_batches(spark, sf01, small_model):
+    requests = spark.read.parquet(f"{sf01}/predict_requests.parquet")
+    out = serving.batch_envelopes(small_model, requests).collect()
+    incomplete = {r.batch_id for r in requests.filter("batch_id IS NOT NULL AND (lag_1 IS NULL OR cpi IS NULL "
+                                                      "OR temperature IS NULL OR rolling_avg_7 IS NULL)").collect()}
+    assert out and not ({r.batch_id for r in out} & incomplete)
+    for r in out:
+        assert len(r.predictions) == r.n_rows and all(0.5 <= p <= 1 for p in r.probabilities)
