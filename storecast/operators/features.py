@@ -32,16 +32,23 @@ def number_series(df: DataFrame, keys: Sequence[str] = SERIES_KEYS,
 
 def add_lags_and_rolling(numbered: DataFrame, value: str = "weekly_sales",
                          keys: Sequence[str] = SERIES_KEYS, lags: Sequence[int] = (1, 4),
-                         window: int = 7, block_rows: int = series.DEFAULT_BLOCK_ROWS) -> DataFrame:
+                         window: int = 7, block_rows: int = series.DEFAULT_BLOCK_ROWS,
+                         include_current: bool = True) -> DataFrame:
     """Per series, ``lag_<n>`` (null before the n-th row) and
     ``rolling_avg_<window>``, the mean over the row and up to ``window - 1``
-    rows before it.  Rows count, not calendar weeks."""
-    lookback = max(max(lags), window - 1)
+    rows before it.  Rows count, not calendar weeks.
+
+    The default mean includes the row's own sales, which also define the
+    label, so a model fed with it sees part of its target.  With
+    ``include_current=False`` the mean covers the ``window`` rows before the
+    row instead (null on a series' first row)."""
+    lookback = max(max(lags), window if not include_current else window - 1)
     rows = series.blocked_window_input(numbered, lookback, block_rows)
     w = series.series_window(keys)
     v = F.col(value)
     added = {f"lag_{n}": F.lag(v, n).over(w) for n in lags}
-    added[f"rolling_avg_{window}"] = F.avg(v).over(w.rowsBetween(-(window - 1), 0))
+    frame = w.rowsBetween(-(window - 1), 0) if include_current else w.rowsBetween(-window, -1)
+    added[f"rolling_avg_{window}"] = F.avg(v).over(frame)
     out = rows.select("*", *[c.alias(n) for n, c in added.items()])
     return series.drop_halo(out).drop(series.BLOCK)
 

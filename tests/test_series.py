@@ -36,3 +36,12 @@ def test_positions_are_consecutive(spark):
     for store in range(3):
         got = sorted(r.row_in_series for r in ranked if r.store == store)
         assert got == list(range(1, len(got) + 1))
+
+
+def test_rolling_mean_without_the_current_row(spark):
+    df = spark.createDataFrame([(1, d, float(d * 10)) for d in range(1, 11)],
+                               "store int, date int, weekly_sales double")
+    numbered = series.number_rows(df, ["store", "date", "weekly_sales"])
+    got = {r.date: r.rolling_avg_7 for r in
+           features.add_lags_and_rolling(numbered, block_rows=8, include_current=False).collect()}
+    assert got[1] is None and got[2] == 10.0 and got[9] == sum(range(20, 90, 10)) / 7
