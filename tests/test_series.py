@@ -45,3 +45,16 @@ def test_rolling_mean_without_the_current_row(spark):
     got = {r.date: r.rolling_avg_7 for r in
            features.add_lags_and_rolling(numbered, block_rows=8, include_current=False).collect()}
     assert got[1] is None and got[2] == 10.0 and got[9] == sum(range(20, 90, 10)) / 7
+
+
+def test_hot_store_is_split_into_bounded_blocks(spark):
+    # store 7 holds a third of all rows
+    df = spark.range(0, 3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 50).alias("store"),
+        F.col("id").alias("date"), (F.col("id") % 13).cast("double").alias("weekly_sales"))
+    numbered = series.number_rows(df, ["store", "date"])
+    blocks = series.blocked_window_input(numbered, lookback=6, block_rows=100)
+    sizes = [r["count"] for r in blocks.groupBy(series.BLOCK, "store").count().collect()]
+    assert max(sizes) <= 106
+    hot = blocks.filter("store = 7 AND NOT _halo").select(series.BLOCK).distinct().count()
+    assert hot >= 10
