@@ -70,3 +70,14 @@ def test_batch_envelopes_skip_incomplete_batches(spark, sf01, small_model):
     assert out and not ({r.batch_id for r in out} & incomplete)
     for r in out:
         assert len(r.predictions) == r.n_rows and all(0.5 <= p <= 1 for p in r.probabilities)
+
+
+def test_validation_curve_ends_at_model_logloss(split_rows, small_model):
+    test = training._labelled(split_rows.filter(F.col("split") == "test"))
+    vectors = small_model.stages[0].transform(test)
+    curve = [v / 2.0 for v in small_model.stages[-1].evaluateEachIteration(vectors)]
+    scored = training.score(small_model, test)
+    p = F.col("probability_1")
+    direct = scored.agg(F.avg(-(F.col("label") * F.log(p) + (1 - F.col("label")) * F.log(1 - p)))).first()[0]
+    assert len(curve) == 15 and all(v > 0 for v in curve)
+    assert curve[-1] == pytest.approx(direct, rel=1e-9)
