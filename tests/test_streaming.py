@@ -48,3 +48,23 @@ def test_search_stream_equals_batch(spark, sf01):
     want = retrieval.searched_documents(spark, sf01).collect()
     assert sorted((r.query_id, r.rank, r.content) for r in got) == \
         sorted((r.query_id, r.rank, r.content) for r in want)
+
+
+def test_route_stream_restart_writes_each_message_once(spark, sf01, tmp_path):
+    from storecast.plans import routing
+    from storecast.streaming import route_stream
+
+    messages = spark.read.parquet(f"{sf01}/agent_messages.parquet")
+    docs = spark.read.parquet(f"{sf01}/knowledge_docs.parquet")
+    landing = str(tmp_path / "landing")
+    out, quarantine, ckpt = (str(tmp_path / n) for n in ("out", "q", "ckpt"))
+    parts = [messages.filter(F.col("message_id") % 3 == i) for i in range(3)]
+    for i, part in enumerate(parts):
+        part.write.parquet(posixpath.join(landing, f"part_{i}"))
+        route_stream.route_batches(common.read_landing(spark, landing, messages.schema), docs, "DIGEST",
+                                   out, quarantine, ckpt)
+    got = common.read_sink(spark, out, ["message_id", "agent_used"]).collect()
+    want = routing.chat_requests(messages, docs, "DIGEST").select("message_id", "agent_used").collect()
+    ids = [r.message_id for r in got]
+    assert len(ids) == len(set(ids))
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
