@@ -79,10 +79,12 @@ def load_or_rebuild(spark: SparkSession, curated_path: str, staged_path: str,
                     raw_loader) -> DataFrame:
     """The curated layer when present, else built from raw and saved.
 
-    There is no staleness check: an existing layer is returned as it is.
-    ``raw_loader()`` fails when the raw table is missing too.
+    There is no staleness check: an existing layer is returned as it is.  A
+    layer counts as existing once its write finished (its success marker is
+    there), so a write cut short is rebuilt rather than read.  ``raw_loader()``
+    fails when the raw table is missing too.
     """
-    if path_exists(spark, curated_path):
+    if path_exists(spark, posixpath.join(curated_path, "_SUCCESS")):
         try:
             return spark.read.parquet(curated_path)
         except AnalysisException:

@@ -113,3 +113,14 @@ def test_approx_median_label_within_rank_error(spark, sf01):
     for r in approx:
         if not (lo <= r.weekly_sales <= hi):
             assert r.high_sales == exact[(r.store, r.date, r.weekly_sales)]
+
+
+def test_unfinished_layer_is_rebuilt(spark, sf01, tmp_path):
+    cur = tmp_path / "curated"
+    spark.range(3).write.parquet(str(cur))
+    (cur / "_SUCCESS").unlink()
+    out = curate.load_or_rebuild(spark, str(cur), str(tmp_path / "staged"),
+                                 lambda: curate.read_raw_sales(spark, sf01))
+    assert out.columns == CURATED_COLUMNS
+    again = curate.load_or_rebuild(spark, str(cur), str(tmp_path / "staged"), lambda: None)
+    assert again.count() == out.count()
