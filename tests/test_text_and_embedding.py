@@ -71,3 +71,13 @@ def test_upsert_twice_equals_once(spark, sf01):
     twice = retrieval.upsert(once, new)
     a = sorted(r.doc_id for r in once.collect())
     assert a == sorted(r.doc_id for r in twice.collect()) and len(a) == len(set(a))
+
+
+def test_caller_encoder(spark):
+    def letter_counts(texts):
+        # a toy encoder for the test: counts of a, b and c
+        return [[t.count("a"), t.count("b"), t.count("c")] for t in texts]
+
+    df = spark.createDataFrame([(1, "abca"), (2, None), (3, "ccc")], "id int, t string")
+    out = {r.id: r.embedding for r in embedding.embed_with(df, "t", letter_counts, 3).collect()}
+    assert out[1] == [2.0, 1.0, 1.0] and out[2] is None and out[3] == [0.0, 0.0, 3.0]
