@@ -81,3 +81,23 @@ def test_validation_curve_ends_at_model_logloss(split_rows, small_model):
     direct = scored.agg(F.avg(-(F.col("label") * F.log(p) + (1 - F.col("label")) * F.log(1 - p)))).first()[0]
     assert len(curve) == 15 and all(v > 0 for v in curve)
     assert curve[-1] == pytest.approx(direct, rel=1e-9)
+
+
+def test_score_stream_equals_batch(spark, sf01, small_model, tmp_path):
+    import posixpath
+
+    from storecast.streaming import common, score_stream
+
+    requests = spark.read.parquet(f"{sf01}/predict_requests.parquet")
+    landing = str(tmp_path / "landing")
+    out, log, quarantine, ckpt = (str(tmp_path / n) for n in ("out", "log", "q", "ckpt"))
+    for i in range(2):
+        requests.filter(F.col("request_id") % 2 == i).write.parquet(posixpath.join(landing, f"part_{i}"))
+        score_stream.score_batches(common.read_landing(spark, landing, requests.schema), small_model,
+                                   out, log, quarantine, ckpt)
+    got = common.read_sink(spark, out, score_stream.LABEL_COLUMNS).collect()
+    want = serving.label_predictions(serving.score_requests(small_model, requests)).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+    rejected = spark.read.parquet(quarantine).count()
+    assert rejected + len(got) == requests.count()
+    assert spark.read.parquet(log).count() == len(got)
