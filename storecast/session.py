@@ -17,8 +17,16 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "storecast", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE and Arrow on."""
+                  shuffle_partitions: int | None = None,
+                  max_partition_bytes: str | None = None) -> SparkSession:
+    """A session with the settings the jobs assume: UTC, AQE (with skew-join
+    splitting and partition coalescing) and Arrow on, the web UI off.
+
+    ``shuffle_partitions`` should give shuffle partitions of roughly
+    100-200 MB at the expected data size; AQE merges small ones at run time.
+    ``max_partition_bytes`` (for example ``"128m"``) bounds the input split
+    size of file scans.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -31,6 +39,8 @@ def build_session(app_name: str = "storecast", master: str | None = None,
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if max_partition_bytes:
+        builder = builder.config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
     return builder.getOrCreate()
 
 
