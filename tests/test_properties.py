@@ -20,7 +20,7 @@ def python_scores(message):
     return tuple(sum(1 for k in ks if k in low) for ks in keywords.INTENT_KEYWORDS.values())
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(messages, min_size=1, max_size=60))
 def test_keyword_scores_match_python(spark, batch):
     df = spark.createDataFrame([(i, m) for i, m in enumerate(batch)], "id int, m string")
@@ -30,15 +30,17 @@ def test_keyword_scores_match_python(spark, batch):
         assert got[i] == python_scores(m), m
 
 
-@settings(max_examples=5, deadline=None)
-@given(st.lists(st.floats(min_value=1e-4, max_value=1e15, allow_nan=False), min_size=1, max_size=80))
+@settings(max_examples=5, deadline=None, derandomize=True)
+@given(st.lists(st.one_of(st.floats(min_value=1e-4, max_value=1e15, allow_nan=False),
+                          st.floats(min_value=1e-300, max_value=1e300, allow_nan=False),
+                          st.floats(max_value=-1e-300, min_value=-1e300)), min_size=1, max_size=80))
 def test_float_text_matches_repr(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r[0] for r in df.select(python_float_text(F.col("x"))).collect()]
     assert got == [repr(v) for v in values]
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(st.integers(min_value=0, max_value=10_000), min_size=3, max_size=80),
        st.integers(min_value=-1000, max_value=1000))
 def test_zscore_laws(spark, sales, shift):
