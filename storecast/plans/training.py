@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from storecast.operators import cleaning, metrics
 from storecast.operators.split import split_side
-from storecast.plans.curate import curate, curated_table, read_raw_sales, write_layers, layer_paths
+from storecast.plans.curate import curate, curated_table, layer_paths, read_raw_sales, write_layers
+from storecast.plans.ingest import curated_with_ingested
 from storecast.schemas import FEATURES, LABEL
 from storecast.session import path_exists, workspace
 
@@ -236,8 +237,6 @@ def saved_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refreshed_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retrain on raw plus ingested sales and replace the saved model."""
-    from storecast.plans.ingest import curated_with_ingested
-
     curated = curated_with_ingested(spark, tables_dir)
     staged, curated_path = layer_paths(spark, tables_dir, "with_ingest")
     curated = write_layers(curated, staged, curated_path)
