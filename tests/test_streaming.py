@@ -68,3 +68,20 @@ def test_route_stream_restart_writes_each_message_once(spark, sf01, tmp_path):
     ids = [r.message_id for r in got]
     assert len(ids) == len(set(ids))
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_anomaly_stream_restart_keeps_global_outliers(spark, sf01, tmp_path):
+    from storecast.streaming import anomaly_stream
+
+    requests = spark.read.parquet(f"{sf01}/ingest_requests.parquet")
+    landing = str(tmp_path / "landing")
+    store, moments, out, ckpt = (str(tmp_path / n) for n in ("records", "moments", "out", "ckpt"))
+    for i in range(2):
+        requests.filter(F.col("request_id") % 2 == i).write.parquet(posixpath.join(landing, f"part_{i}"))
+        anomaly_stream.watch(common.read_landing(spark, landing, requests.schema), store, moments, out, ckpt)
+    got = {(r.request_id, r.record_index) for r in spark.read.parquet(out).collect()}
+    recs = ingest.accepted_records(ingest.checked_requests(requests)).filter("weekly_sales >= 0")
+    m = recs.agg(F.avg("weekly_sales").alias("mu"), F.stddev_samp("weekly_sales").alias("s")).first()
+    want = {(r.request_id, r.record_index) for r in
+            recs.filter(F.abs((F.col("weekly_sales") - m.mu) / m.s) > 2).collect()}
+    assert got == want
