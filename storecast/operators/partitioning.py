@@ -12,10 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+MAX_SPREAD = 256
+
+
 def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """``df`` repartitioned round-robin when it has fewer partitions than
-    ``min_partitions`` (default: the session's default parallelism)."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    ``min_partitions`` (default: the session's default parallelism, at most
+    ``MAX_SPREAD``, since an input of few splits is small and a fixed
+    partition count is not merged back by adaptive execution)."""
+    target = min_partitions or min(df.sparkSession.sparkContext.defaultParallelism, MAX_SPREAD)
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
