@@ -85,3 +85,22 @@ def test_anomaly_stream_restart_keeps_global_outliers(spark, sf01, tmp_path):
     want = {(r.request_id, r.record_index) for r in
             recs.filter(F.abs((F.col("weekly_sales") - m.mu) / m.s) > 2).collect()}
     assert got == want
+
+
+def test_search_stream_restart_answers_each_request_once(spark, sf01, tmp_path):
+    from storecast.plans import retrieval
+    from storecast.streaming import search_stream
+
+    requests = spark.read.parquet(f"{sf01}/search_requests.parquet")
+    docs = spark.read.parquet(f"{sf01}/knowledge_docs.parquet")
+    landing = str(tmp_path / "landing")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for i in range(2):
+        requests.filter(F.col("query_id") % 2 == i).write.parquet(posixpath.join(landing, f"part_{i}"))
+        search_stream.search_batches(common.read_landing(spark, landing, requests.schema), docs, out, ckpt)
+    got = common.read_sink(spark, out, ["query_id", "rank", "content"]).collect()
+    keys = [(r.query_id, r.rank) for r in got]
+    assert len(keys) == len(set(keys))
+    want = retrieval.search_answers(requests, docs).select("query_id", "rank", "content").collect()
+    with_vec = {r.query_id for r in requests.filter("query_vector IS NOT NULL").collect()}
+    assert {tuple(r) for r in got if r.query_id in with_vec} == {tuple(r) for r in want if r.query_id in with_vec}
