@@ -141,15 +141,15 @@ def near_duplicate_vectors(table: DataFrame, id_col: str, vector_col: str, cosin
 
     Equal vectors are joined once, as a class.  Vectors that are null, zero or
     hold null or non-finite numbers link with nothing; shorter ones count as
-    padded with zeros; an empty table gives an empty result; other columns are
-    ignored.
+    padded with zeros; rows without an id link nothing; an empty table gives an
+    empty result; other columns are ignored.
     """
     rows = table.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<float>").alias("vector"))
     sound = finite("vector") & F.coalesce(F.exists("vector", lambda x: x != 0), F.lit(False))
     rows = rows.withColumn("vector", F.when(sound, F.col("vector")))
     classes = stored(rows.filter(F.col("vector").isNotNull()).groupBy("vector")
                      .agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies")), "vector_classes")
-    links = stored(linked_vectors(classes, cosine), "vector_links")
+    links = stored(linked_vectors(classes.filter("node is not null"), cosine), "vector_links")
     components = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
     counted = (classes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
                .join(components, "node", "left")

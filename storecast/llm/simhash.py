@@ -153,12 +153,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """``id_col``, ``fingerprint`` (long) and ``component_id`` (smallest id reachable) of every row.
 
     Null and empty texts share fingerprint 0 and are linked like any others;
-    repeated rows stay, each with the component of its text; an empty table
-    gives an empty result; other columns are ignored.
+    repeated rows stay, each with the component of its text; rows without an id
+    link nothing; an empty table gives an empty result; other columns are ignored.
     """
     prints = stored(_fingerprints(docs, id_col, text_col, words_per_shingle), "fingerprints")
     nodes = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("node")), "fingerprint_nodes")
-    components = connected_components(_links(nodes, radius, tile_rows))
+    components = connected_components(_links(nodes.filter("node is not null"), radius, tile_rows))
     rooted = (nodes.join(components, "node", "left")
               .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
     return prints.join(rooted, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")

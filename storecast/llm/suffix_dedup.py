@@ -27,7 +27,7 @@ from storecast.sources.tables import read_table
 
 _GRAM = 32
 _SHARD_RUNS = 8192
-_RUN = "anchor long, content long, doc long, start long, windows long"
+_RUN = "anchor long, content long, doc long, start long, windows long, known boolean"
 _POSITION_BITS = 28
 _BASE = 0x9E3779B97F4A7C15
 _WORD = (1 << 64) - 1
@@ -94,17 +94,35 @@ def anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int, seed: int =
             start, count)
 
 
+def _later_copies(anchor: np.ndarray, content: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """True for runs of which an earlier copy is among the given ones."""
+    order = np.lexsort((start, doc, content, anchor))
+    anchor, content, doc, start = anchor[order], content[order], doc[order], start[order]
+    fresh = np.append(True, (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1]))[:len(order)]
+    first = np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))
+    later = np.empty(len(order), bool)
+    later[order] = ~fresh & ((doc != doc[first]) | (start != start[first]))
+    return later
+
+
 def _runs(docs: DataFrame, length: int) -> DataFrame:
-    """The runs of all documents (``doc``, ``text``)."""
+    """The runs of all documents (``doc``, ``text``).
+
+    Copies of a run seen before in the same slice of documents are ``known``
+    to be repeats; they leave their anchor's shard, so that a line found
+    everywhere doesn't fill one.
+    """
     def run(batches):
         for batch in text_slices(batches, "text"):
             data, bounds = text_bytes(batch.column("text"))
             anchor, content, start, windows = anchored_runs(data, bounds, length)
             row = np.searchsorted(bounds, start, side="right") - 1
+            doc, start = batch.column("doc").to_numpy()[row], start - bounds[row]
+            known = _later_copies(anchor, content, doc, start)
+            anchor = np.where(known, _mix(content ^ (doc * 31 + start).astype(np.uint64)), anchor)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)),
-                 batch.column("doc").take(pa.array(row)), pa.array(start - bounds[row]), pa.array(windows)],
-                ["anchor", "content", "doc", "start", "windows"])
+                [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), pa.array(doc), pa.array(start),
+                 pa.array(windows), pa.array(known)], ["anchor", "content", "doc", "start", "windows", "known"])
 
     return docs.mapInArrow(run, _RUN)
 
@@ -124,7 +142,8 @@ def _finer_runs(segments: DataFrame, length: int, seed: int) -> DataFrame:
                 [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)),
                  batch.column("doc").take(pa.array(row)),
                  pa.array(batch.column("start").to_numpy()[row] + start - bounds[row]), pa.array(windows),
-                 pa.array(parts, pa.binary())], ["anchor", "content", "doc", "start", "windows", "bytes"])
+                 pa.array(np.zeros(len(row), bool)), pa.array(parts, pa.binary())],
+                ["anchor", "content", "doc", "start", "windows", "known", "bytes"])
 
     return segments.mapInArrow(run, _RUN + ", bytes binary")
 
@@ -149,10 +168,12 @@ def _sift(runs: DataFrame) -> DataFrame:
             other = np.append(True, anchor[1:] != anchor[:-1])
             fresh = other | np.append(True, content[1:] != content[:-1])
             first = np.maximum.accumulate(np.where(fresh, np.arange(len(anchor)), 0))
-            repeat = ~fresh & ((doc != doc[first]) | (start != start[first]))
+            repeat = table["known"].to_numpy() | ~fresh & ((doc != doc[first]) | (start != start[first]))
+            repeat[0] &= last is None
             firsts = np.flatnonzero(fresh)
             beside = ~other[firsts[1:]]
             shared = firsts[np.append(False, beside) | np.append(beside, False)]
+            # The run carried over from the last batch is told only once.
             if told:
                 shared = shared[shared > 0]
             told = bool(len(shared) and shared[-1] == firsts[-1]) or (told and firsts[-1] == 0)
@@ -244,7 +265,7 @@ def repeated_spans(docs: DataFrame, length: int = 100, shard_runs: int = _SHARD_
     while True:
         spans.append(sifted.filter("repeat").select(
             "doc", F.col("start").alias("begin"), (F.col("start") + F.col("windows") + length - 1).alias("end")))
-        open_ = sifted.filter("not repeat").drop("repeat", "content")
+        open_ = sifted.filter("not repeat").drop("repeat", "content", "known")
         hot = stored(open_.groupBy("anchor").count().filter(F.col("count") > shard_runs).select("anchor"), "anchors")
         crowded = not hot.isEmpty()
         small = open_.join(hot, "anchor", "left_anti") if crowded else open_
@@ -280,11 +301,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     A byte goes if a string of ``length`` bytes over it also starts earlier:
     in a document of smaller id, or before in the same one.  Strings never
     cross documents.  Null texts are empty; repeated rows of one id count as
-    one document and are cut alike; an empty table gives an empty result.
+    one document and are cut alike, and so do rows without an id, which come before all others; an empty
+    table gives an empty result.
     With ``as_text`` what is left is a string, without the remains of
     characters that were cut in half.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"),
+    no_id = F.lit(-(1 << 63))
+    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), no_id).alias("doc"), F.col(text_col).alias("text"),
                        F.struct(F.lit(0).alias("_"), *carry).alias("carried"))
     spans = (repeated_spans(rows.drop("carried"), length).groupBy("doc")
              .agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends")))
@@ -307,7 +330,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     joined = rows.join(spans, "doc", "left").select("doc", "text", "begins", "ends", "carried")
     schema = (StructType().add("doc", "long").add("n_bytes", "long").add("n_spans", "long")
               .add("kept", "string" if as_text else "binary").add(rows.schema["carried"]))
-    return joined.mapInArrow(run, schema).select(F.col("doc").alias(id_col), "n_bytes", "n_spans", "kept",
+    return joined.mapInArrow(run, schema).select(F.nullif("doc", no_id).alias(id_col), "n_bytes", "n_spans", "kept",
                                                  *(F.col("carried")[c].alias(c) for c in carry))
 
 

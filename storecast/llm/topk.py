@@ -127,6 +127,6 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str, every: int = 100, k
     hold null or non-finite numbers take no part.
     """
     scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
-    vectors = stored(read_table(spark, tables_dir, "embeddings").filter(finite("embedding"))
+    vectors = stored(read_table(spark, tables_dir, "embeddings").filter(finite("embedding") & F.col("vec_id").isNotNull())
                      .select(F.col("vec_id").alias("id"), scaled.alias("vector")), "vectors")
     return top_inner_products(vectors, vectors.filter(F.col("id") % every == 0), k)
