@@ -85,10 +85,11 @@ def mix(docs: DataFrame, levels: Sequence[str], id_col: str, tokens_col: str, we
         plan += [(r["leaf"], e, r["tokens"]) for e in range(whole)]
         if whole < epochs and r["tokens"]:
             plan.append((r["leaf"], whole, int(given[path] - whole * r["tokens"])))
+    # A row per leaf and epoch; joined by broadcast, so that a hot leaf is not dealt to one task.
     plan = spark.createDataFrame(plan, "leaf long, epoch int, _budget long")
 
     turn = F.xxhash64(F.col(id_col), F.lit(seed), F.col("epoch"))
-    wanted = rows.join(plan, "leaf").withColumn("_turn", turn).withColumn(
+    wanted = rows.join(F.broadcast(plan), "leaf").withColumn("_turn", turn).withColumn(
         "_slice", F.shiftrightunsigned("_turn", 64 - _SLICES.bit_length() + 1))
     # Sums by slice of the order come first, so no leaf is ever ranked in one task.
     sums = wanted.groupBy("leaf", "epoch", "_slice").agg(F.sum(tokens_col).alias("_sum"))
