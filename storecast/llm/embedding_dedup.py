@@ -68,7 +68,7 @@ class _Blocks:
 
 
 def linked_vectors(vectors: DataFrame, cosine: float = 0.95, block_width: int = 16,
-                   tile_rows: int = 4096) -> DataFrame:
+                   tile_rows: int = 12288) -> DataFrame:
     """Links among distinct ``vectors`` (``node`` long, ``copies`` long, ``vector`` array).
 
     Returns ``node``, ``links`` (rows it is linked with, copies of the others
