@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from storecast.session import workspace
 
-TEXT_SLICE_BYTES = 4 << 20
+TEXT_SLICE_BYTES = 1 << 20
 """Text bytes that a Python task works on at once; a longer single text is worked on alone."""
 
 

@@ -24,7 +24,7 @@ from storecast.llm.common import stored, text_slices
 from storecast.operators.series import POS, number_rows
 from storecast.sources.tables import read_table
 
-_WORDS_KEPT = 1 << 20
+_WORDS_KEPT = 1 << 19
 _WORDS_AT_ONCE = 64
 
 
