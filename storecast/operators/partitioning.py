@@ -1,26 +1,14 @@
-"""Spreading CPU-heavy row work over every core.
-
-A small input file is one Parquet split, hence one task.  Steps that spend
-much CPU per row (JSON parsing and validation, text hashing) first spread
-such an input evenly over the cluster's default parallelism.  Large inputs
-already arrive in many splits and are left as they are, so the extra
-shuffle only happens where it buys parallelism.
-"""
+"""Spreading CPU-heavy row work over every core."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 
-MAX_SPREAD = 256
-
+def spread_for_cpu(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``df`` dealt evenly to ``partitions`` tasks, by default the session's shuffle partitions.
 
-def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` repartitioned round-robin when it has fewer partitions than
-    ``min_partitions`` (default: the session's default parallelism, at most
-    ``MAX_SPREAD``, since an input of few splits is small and a fixed
-    partition count is not merged back by adaptive execution)."""
-    target = min_partitions or min(df.sparkSession.sparkContext.defaultParallelism, MAX_SPREAD)
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    For steps that spend much CPU per row (JSON validation, text hashing),
+    whatever the files that the rows arrive in look like.
+    """
+    return df.repartition(partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))

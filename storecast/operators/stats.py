@@ -3,8 +3,8 @@
 All of them are single-row aggregates with partial aggregation on the map
 side, so a hot key or a skewed column never lands on one task.  The exact
 median avoids Spark's ``percentile`` aggregate, which merges every distinct
-value in a single task; it narrows the middle rank with histogram passes
-instead (see ``exact_quantile_rank``).
+value in a single task; it sorts the column across partitions, numbers the
+values and reads the middle ones.
 """
 
 from __future__ import annotations
@@ -14,11 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Histogram buckets per narrowing pass, and the number of values small enough
-# to sort on the driver once the middle is bracketed.
-_BUCKETS = 4096
-_FINAL_VALUES = 65536
-_MAX_PASSES = 40
+from storecast.operators.series import POS, number_rows
 
 
 def global_moments(df: DataFrame, col: str) -> DataFrame:
@@ -40,67 +36,15 @@ def with_zscore(df: DataFrame, col: str = "weekly_sales", out: str = "z_score")
             .drop("_n", "_mean", "_std"))
 
 
-def exact_quantile_rank(df: DataFrame, col: str, rank: int, lo: float, hi: float,
-                        below: int = 0) -> float:
-    """The value at 0-based ``rank`` of non-null ``col`` in ascending order.
-
-    ``lo``/``hi`` bound the values still in play and ``below`` counts the
-    values under ``lo``.  Each pass builds a histogram of at most ``_BUCKETS``
-    rows with per-bucket count, min and max, keeps the bucket holding the rank
-    and repeats; a bucket whose min equals its max is the answer.  Once few
-    enough values remain they are sorted on the driver.
-    """
-    c = F.col(col)
-    for _ in range(_MAX_PASSES):
-        in_range = df.filter(c.isNotNull() & (c >= F.lit(lo)) & (c <= F.lit(hi)))
-        if lo == hi:
-            return lo
-        width = (hi - lo) / _BUCKETS
-        if not (width > 0 and math.isfinite(width)):
-            break
-        bucket = F.least(F.floor((c - F.lit(lo)) / F.lit(width)), F.lit(_BUCKETS - 1))
-        hist = (in_range.groupBy(bucket.alias("_b"))
-                .agg(F.count(F.lit(1)).alias("_n"), F.min(col).alias("_lo"), F.max(col).alias("_hi"))
-                .orderBy("_b").collect())
-        total = sum(r["_n"] for r in hist)
-        if total <= _FINAL_VALUES:
-            values = [r[0] for r in in_range.select(col).orderBy(col).collect()]
-            return values[rank - below]
-        seen = below
-        for r in hist:
-            if seen + r["_n"] > rank:
-                if r["_lo"] == r["_hi"]:
-                    return r["_lo"]
-                lo, hi = r["_lo"], r["_hi"]
-                below = seen
-                break
-            seen += r["_n"]
-        else:
-            raise AssertionError("rank outside the value range")
-    # Values too close to split by arithmetic: let Spark's exact aggregate
-    # finish on the (already narrow) remaining range.
-    rest = df.filter(c.isNotNull() & (c >= F.lit(lo)) & (c <= F.lit(hi)))
-    n_rest = rest.count()
-    frac = (rank - below) / max(n_rest - 1, 1)
-    return rest.agg(F.percentile(col, frac)).first()[0]
-
-
 def exact_median(df: DataFrame, col: str) -> float | None:
     """Exact median of non-null ``col``: the mean of the two middle values for
     an even count, as pandas and SQL define it; None for no values."""
-    # The narrowing passes scan only this one column, kept close at hand.
-    values = df.select(col).filter(F.col(col).isNotNull()).persist()
-    try:
-        row = values.agg(F.count(col).alias("n"), F.min(col).alias("lo"), F.max(col).alias("hi")).first()
-        n = row["n"]
-        if not n:
-            return None
-        lo_rank, hi_rank = (n - 1) // 2, n // 2
-        a = exact_quantile_rank(values, col, lo_rank, row["lo"], row["hi"])
-        b = a if hi_rank == lo_rank else exact_quantile_rank(values, col, hi_rank, row["lo"], row["hi"])
-        return (a + b) / 2.0
-    finally:
-        values.unpersist()
+    numbered = number_rows(df.select(F.col(col).alias("value")).filter("value is not null"), ["value"])
+    n = numbered.count()
+    if not n:
+        return None
+    middle = [r["value"] for r in numbered.filter(F.col(POS).isin((n - 1) // 2, n // 2)).collect()]
+    return sum(middle) / len(middle)
 
 
 def approx_median(df: DataFrame, col: str, rank_error: float = 0.001) -> Column:

@@ -60,8 +60,13 @@ def message_check(message: Column) -> Column:
 # --- JSON sales envelopes -------------------------------------------------------------
 
 def parse_body(body: Column) -> Column:
-    """The body as VARIANT; null for a null or malformed body."""
-    return F.try_parse_json(body)
+    """The body as VARIANT; null for a null or malformed body.
+
+    The parser stops after the first value, so the body is wrapped: text after
+    it then breaks the whole, or leaves the closing mark out of place.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":1}')))
+    return F.when(F.try_variant_get(wrapped, "$.end", "int") == 1, F.try_variant_get(wrapped, "$.body", "variant"))
 
 
 def _kind(v: Column) -> Column:

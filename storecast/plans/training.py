@@ -44,7 +44,7 @@ def with_split(curated: DataFrame) -> DataFrame:
 
 
 def classifier_pipeline(features=FEATURES, rounds: int = ROUNDS) -> Pipeline:
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error")
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
     gbt = GBTClassifier(featuresCol="features", labelCol="label", lossType="logistic",
                         maxIter=rounds, maxDepth=DEPTH, stepSize=LEARNING_RATE,
                         subsamplingRate=ROW_SAMPLE, featureSubsetStrategy=str(FEATURE_SAMPLE),

@@ -1,14 +1,16 @@
 """Session helpers: building a session and finding shared scratch space.
 
-Jobs that write (layers, logs, models, stream sinks and checkpoints) put their
-files below the folder the cluster names in ``spark.checkpoint.dir``.  That
-folder is shared by every executor, so a lost executor never loses data that a
-later stage needs.  The library only reads the setting; callers such as tests
-set it when it is unset.
+Jobs that write (layers, logs, models, stream sinks and progress) put their
+files below the folder named in ``spark.storecast.dir``, or else in
+``spark.checkpoint.dir``.  It is shared by every executor and stays the same
+from session to session, so a later session finds what an earlier one saved.
+The library only reads the settings; callers such as tests set the checkpoint
+folder when it is unset.
 """
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import uuid
 
@@ -60,18 +62,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def workspace(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
-    """A path below the shared checkpoint folder.
+    """A path below the shared folder for saved data, the same in every session.
 
     With ``fresh=True`` a unique leaf is appended, so each call gets a folder
     nobody else writes to.
     """
-    root = checkpoint_root(spark)
+    # Spark adds a folder for the session to the one it was given.
+    root = spark.conf.get("spark.storecast.dir", None) or posixpath.dirname(checkpoint_root(spark).rstrip("/"))
     path = posixpath.join(root, "storecast", *parts)
     if fresh:
         path = posixpath.join(path, uuid.uuid4().hex)
     return path
 
 
+def saved_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    """Where jobs over ``tables_dir`` keep what later runs read."""
+    return workspace(spark, "saved", hashlib.sha1(tables_dir.encode()).hexdigest()[:12], *parts)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` (a file or a folder) exists.
 

@@ -2,7 +2,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import canon, duck_rows
+from sql_results import canon, duck_rows
 from storecast.plans import __file__ as plans_file
 from storecast.plans import curate
 from storecast.schemas import CURATED_COLUMNS, RAW_SALES_SCHEMA

@@ -68,3 +68,13 @@ def test_search_answers_agree_with_exact_hits(spark, sf01):
     for r in answers.collect():
         ranks.setdefault(r.query_id, []).append(r.rank)
     assert all(sorted(v) == list(range(1, len(v) + 1)) for v in ranks.values())
+
+
+@pytest.mark.parametrize("metric", ["cosine", "l2"])
+def test_many_equal_documents_tie_by_id(spark, metric):
+    rng = np.random.default_rng(2)
+    docs = [(f"d{i:04d}", [1.0, 2.0, 3.0]) for i in range(400)] + [
+        (f"e{i:04d}", -np.abs(rng.normal(size=3))) for i in range(800)]
+    q, d = _frames(spark, [(1, [1.0, 2.0, 3.0], 3)], docs[::-1])
+    hits = knn.exact_top_k(q, d, metric).orderBy("rank").collect()
+    assert [r.doc_id for r in hits] == ["d0000", "d0001", "d0002"]

@@ -14,9 +14,7 @@ def test_exact_median_matches_python(spark, n):
     assert stats.exact_median(df, "x") == pytest.approx(statistics.median(values))
 
 
-def test_exact_median_histogram_path(spark, monkeypatch):
-    monkeypatch.setattr(stats, "_FINAL_VALUES", 10)
-    monkeypatch.setattr(stats, "_BUCKETS", 8)
+def test_exact_median_with_many_ties(spark):
     rng = random.Random(3)
     values = [rng.random() * 1e6 for _ in range(3000)] + [5.0] * 900
     df = spark.createDataFrame([(v,) for v in values], "x double")
@@ -26,3 +24,8 @@ def test_exact_median_histogram_path(spark, monkeypatch):
 def test_empty_median(spark):
     df = spark.createDataFrame([], "x double")
     assert stats.exact_median(df, "x") is None
+
+
+def test_infinite_values_keep_their_place(spark):
+    df = spark.createDataFrame([(float("-inf"),), (3.0,), (4.0,), (float("inf"),), (None,)], "x double")
+    assert stats.exact_median(df, "x") == 3.5

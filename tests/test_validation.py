@@ -123,7 +123,7 @@ def test_explode_counts_match_arrays(spark, sf01):
 
 @pytest.mark.parametrize("fn,sql", [("duplicate_uploads", "duplicate_uploads"), ("late_uploads", "late_uploads")])
 def test_upload_reports_match_reference_sql(spark, sf01, fn, sql):
-    from conftest import canon, duck_rows
+    from sql_results import canon, duck_rows
     from storecast.plans import __file__ as plans_file
     from storecast.sqlfiles import read_sql
 
