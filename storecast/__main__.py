@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import argparse
 
-from storecast.plans import anomalies, curate, ingest, retrieval, routing, serving, training
+from storecast.plans import anomalies, curate, ingest, reconcile, retrieval, routing, serving, training
 from storecast.session import build_session
 from storecast.streaming import anomaly_stream, ingest_stream, route_stream, score_stream, search_stream
 
@@ -26,16 +26,19 @@ JOBS = {
     "curate-with-ingest": ingest.curated_with_ingested_saved,
     "duplicate-uploads": ingest.duplicate_uploads,
     "late-uploads": ingest.late_uploads,
+    "reconcile-sales": reconcile.reconciled_sales,
     "train": training.trained_metrics,
     "evaluate": training.saved_model_metrics,
     "refresh-model": training.refreshed_metrics,
     "feature-importances": training.feature_ranking,
     "score": serving.batch_scores,
     "serve": serving.served_predictions,
+    "served-accuracy": serving.served_accuracy,
     "embed-catalog": retrieval.embedded_catalog,
     "index-catalog": retrieval.indexed_catalog,
     "upsert-knowledge": retrieval.upserted_knowledge,
     "dedupe-knowledge": retrieval.deduplicated_knowledge,
+    "refresh-and-search": retrieval.refreshed_index_answers,
     "search": retrieval.searched_documents,
     "search-approx": retrieval.approx_cosine_hits,
     "route": routing.routed_messages,

@@ -13,19 +13,18 @@ from the checkpointed sorted table.
 
 from __future__ import annotations
 
-import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from storecast.functions.dates import DAY_FIRST, parse_date_strict
 from storecast.operators import cleaning, features, stats
 from storecast.operators.series import POS, position_in_series
 from storecast.schemas import CURATED_COLUMNS, RAW_SALES_SCHEMA, SALES_FIELDS
-from storecast.session import path_exists, workspace
+from storecast.session import saved_path
 from storecast.sources.tables import read_table, table_path
+from storecast.sources.versions import read_current, replace_table
 
 
 def read_raw_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,35 +66,26 @@ def curate(raw: DataFrame, date_patterns: tuple[str, ...] = (DAY_FIRST,)) -> Dat
 def write_layers(curated: DataFrame, staged_path: str, curated_path: str) -> DataFrame:
     """Replace the staged layer, then the curated layer in (store, date) order,
     and read the curated layer back."""
-    spark = curated.sparkSession
-    curated.select(*CURATED_COLUMNS).write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    (staged.orderBy("store", "date", "weekly_sales")
-     .write.mode("overwrite").parquet(curated_path))
-    return spark.read.parquet(curated_path)
+    staged = replace_table(curated.select(*CURATED_COLUMNS), staged_path)
+    return replace_table(staged.orderBy("store", "date", "weekly_sales"), curated_path)
 
 
 def load_or_rebuild(spark: SparkSession, curated_path: str, staged_path: str,
                     raw_loader) -> DataFrame:
     """The curated layer when present, else built from raw and saved.
 
-    There is no staleness check: an existing layer is returned as it is.  A
-    layer counts as existing once its write finished (its success marker is
-    there), so a write cut short is rebuilt rather than read.  ``raw_loader()``
-    fails when the raw table is missing too.
+    There is no staleness check: an existing layer is returned as it is.
+    ``raw_loader()`` fails when the raw table is missing too.
     """
-    if path_exists(spark, posixpath.join(curated_path, "_SUCCESS")):
-        try:
-            return spark.read.parquet(curated_path)
-        except AnalysisException:
-            pass
+    layer = read_current(spark, curated_path)
+    if layer is not None:
+        return layer
     return write_layers(curate(raw_loader()), staged_path, curated_path)
 
 
 def layer_paths(spark: SparkSession, tables_dir: str, name: str = "sales") -> tuple[str, str]:
-    """Staged and curated layer folders of one source folder, in the workspace."""
-    key = hashlib.sha1(tables_dir.encode()).hexdigest()[:12]
-    base = workspace(spark, "layers", key, name)
+    """Staged and curated layer folders of one source folder."""
+    base = saved_path(spark, tables_dir, "layers", name)
     return posixpath.join(base, "staged"), posixpath.join(base, "curated")
 
 

@@ -7,21 +7,22 @@ top-k join of ``operators.knn`` and joined back to document text by doc_id.
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storecast.functions import text as textf
 from storecast.functions.vectors import as_doubles, valid_vector, zero_vector
 from storecast.operators import cleaning, embedding, knn
+from storecast.operators.series import POS, number_rows
 from storecast.operators.validation import search_check
 from storecast.schemas import VECTOR_WIDTH
-from storecast.session import workspace
+from storecast.session import saved_path
 from storecast.sources.tables import read_table
+from storecast.sources.versions import make_current, new_version, read_current, replace_table
 
 CATALOG_SOURCE = "product_catalog"
 CONTEXT_HITS = 3
+INDEX = "knowledge_index"
 
 
 # --- building blocks ------------------------------------------------------------------
@@ -47,12 +48,15 @@ def catalog_documents(catalog: DataFrame, width: int = VECTOR_WIDTH) -> DataFram
 
 def write_vector_table(docs: DataFrame, path: str, vector: str = "content_vector") -> DataFrame:
     """Replace the vector table at ``path`` and read it back; all vectors must
-    share one width."""
-    widths = docs.agg(F.countDistinct(F.size(vector)).alias("n")).first()["n"]
+    share one width, or the earlier table stays."""
+    version = new_version(path)
+    docs.write.parquet(version)
+    written = docs.sparkSession.read.parquet(version)
+    widths = written.agg(F.countDistinct(F.size(vector)).alias("n")).first()["n"]
     if widths > 1:
         raise ValueError(f"vectors of {widths} different widths in {vector}")
-    docs.write.mode("overwrite").parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    make_current(docs.sparkSession, path, version)
+    return written
 
 
 def accepted_searches(requests: DataFrame) -> DataFrame:
@@ -133,7 +137,7 @@ def embedded_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog chunks with their vectors, saved as the vector table."""
     chunks = chunk_rows(spark, tables_dir)
     vectors = embedding.embed(chunks, "chunk", "embedding")
-    path = posixpath.join(workspace(spark, "vectors", fresh=True), "catalog_chunks")
+    path = saved_path(spark, tables_dir, "catalog_vectors")
     return write_vector_table(vectors, path, "embedding")
 
 
@@ -142,19 +146,16 @@ def stored_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     the others are set aside in a quarantine table."""
     docs = read_table(spark, tables_dir, "knowledge_docs")
     ok = valid_vector(F.col("content_vector"))
-    base = workspace(spark, "vectors", fresh=True)
-    docs.filter(~ok).write.mode("overwrite").parquet(posixpath.join(base, "rejected"))
+    replace_table(docs.filter(~ok), saved_path(spark, tables_dir, "rejected_vectors"))
     return write_vector_table(docs.filter(ok).select("doc_id", "content", "source", "content_vector"),
-                              posixpath.join(base, "knowledge"))
+                              saved_path(spark, tables_dir, "knowledge_vectors"))
 
 
 def indexed_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Knowledge documents built from the distinct catalog rows, written to
     the index table."""
     docs = catalog_documents(read_table(spark, tables_dir, "product_catalog"))
-    path = posixpath.join(workspace(spark, "index", fresh=True), "catalog_docs")
-    docs.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return replace_table(docs, saved_path(spark, tables_dir, INDEX))
 
 
 def upsert(target: DataFrame, new: DataFrame) -> DataFrame:
@@ -168,10 +169,8 @@ def upserted_knowledge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge freshly built catalog documents into the knowledge index by id;
     the merged table is written as a new version of the index."""
     target = read_table(spark, tables_dir, "knowledge_docs")
-    new = catalog_documents(read_table(spark, tables_dir, "product_catalog"))
-    path = posixpath.join(workspace(spark, "index", fresh=True), "knowledge")
-    upsert(target, new).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    new = catalog_documents(read_table(spark, tables_dir, "product_catalog")).checkpoint()
+    return replace_table(upsert(target, new), saved_path(spark, tables_dir, INDEX))
 
 
 def deduplicate(docs: DataFrame) -> DataFrame:
@@ -186,9 +185,7 @@ def deduplicate(docs: DataFrame) -> DataFrame:
 def deduplicated_knowledge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The knowledge index without loader re-run copies, written as the new index."""
     docs = read_table(spark, tables_dir, "knowledge_docs")
-    path = posixpath.join(workspace(spark, "index", fresh=True), "knowledge")
-    deduplicate(docs).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return replace_table(deduplicate(docs), saved_path(spark, tables_dir, INDEX))
 
 
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,6 +228,32 @@ def searched_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                           read_table(spark, tables_dir, "knowledge_docs"))
 
 
+def saved_index_answers(spark: SparkSession, tables_dir: str, requests: DataFrame) -> DataFrame:
+    """Hits of accepted free-text ``requests`` in the saved index; fails when there is none."""
+    index = read_current(spark, saved_path(spark, tables_dir, "text_index"))
+    if index is None:
+        raise FileNotFoundError("no saved text index; refresh it first")
+    q = embedding.embed(accepted_searches(requests), "query", "_vector").filter(~zero_vector(F.col("_vector")))
+    hits = knn.exact_top_k(q.select(F.col("query_id").alias("qid"), as_doubles(F.col("_vector")).alias("vec"), "k"),
+                           index.filter(~zero_vector(F.col("content_vector")))
+                           .select("doc_id", as_doubles(F.col("content_vector")).alias("vec")), "cosine")
+    return with_text(hits, index).select(F.col("qid").alias("query_id"), "rank", "content", "source", "score")
+
+
+def refreshed_index_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the text index up to date with documents and catalog, then answer the search requests from it.
+
+    The index holds each pair of content and source once.  Ids follow their
+    order, so equal scores are ranked by content, then source.
+    """
+    chunks = chunk_rows(spark, tables_dir).select(F.col("chunk").alias("content"), F.lit(CATALOG_SOURCE).alias("source"))
+    docs = read_table(spark, tables_dir, "knowledge_docs").select("content", "source").unionByName(chunks).distinct()
+    numbered = number_rows(docs, ["content", "source"]).withColumn("doc_id", F.lpad(F.col(POS).cast("string"), 19, "0"))
+    write_vector_table(embedding.embed(numbered.drop(POS), "content", "content_vector"),
+                       saved_path(spark, tables_dir, "text_index"))
+    return saved_index_answers(spark, tables_dir, read_table(spark, tables_dir, "search_requests"))
+
+
 def text_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Free-text search: the query text and every document's content are
     embedded by the same encoder at run time, then ranked by cosine."""

@@ -9,9 +9,9 @@ Metrics are aggregates over the held-out rows.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import posixpath
+from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -25,7 +25,8 @@ from storecast.operators.split import split_side
 from storecast.plans.curate import curate, curated_table, layer_paths, read_raw_sales, write_layers
 from storecast.plans.ingest import curated_with_ingested
 from storecast.schemas import FEATURES, LABEL
-from storecast.session import path_exists, workspace
+from storecast.session import saved_path, workspace
+from storecast.sources.versions import current_version, make_current, new_version
 
 # Boosting settings of the classifier.
 ROUNDS = 200
@@ -80,21 +81,25 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 
 def save(model: PipelineModel, path: str) -> None:
-    """Save the model; its assembler stage keeps the ordered feature list,
-    which is also written beside it as plain JSON for other readers."""
-    model.write().overwrite().save(posixpath.join(path, "model"))
+    """Save the model as the current one at ``path``; its assembler stage keeps
+    the ordered feature list, which is also written beside it as plain JSON for
+    other readers."""
     spark = SparkSession.getActiveSession()
+    version = new_version(path)
+    model.write().save(posixpath.join(version, "model"))
     feats = json.dumps({"feature_cols": model_features(model)})
     spark.createDataFrame([(feats,)], "features string").coalesce(1) \
-        .write.mode("overwrite").text(posixpath.join(path, "features"))
+        .write.text(posixpath.join(version, "features"))
+    make_current(spark, path, version)
 
 
 def load(path: str) -> PipelineModel:
     """Reload a saved model; fails when it is absent."""
     spark = SparkSession.getActiveSession()
-    if not path_exists(spark, posixpath.join(path, "model")):
+    version = current_version(spark, path)
+    if version is None:
         raise FileNotFoundError(f"no saved sales classifier at {path}")
-    return PipelineModel.load(posixpath.join(path, "model"))
+    return PipelineModel.load(posixpath.join(version, "model"))
 
 
 def evaluate(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -128,12 +133,14 @@ def importances(model: PipelineModel) -> DataFrame:
     return ranked.select("feature", "importance", F.col("rank").cast("int"))
 
 
-def train_and_evaluate(curated: DataFrame, model_dir: str, report_dir: str) -> DataFrame:
-    """Train on the train side, save the model, write the report tables and
-    return the held-out metrics as (metric, value) rows."""
+def train_and_evaluate(curated: DataFrame, model_dirs: Sequence[str], report_dir: str,
+                       rounds: int = ROUNDS) -> DataFrame:
+    """Train on the train side, save the model at each of ``model_dirs``, write the
+    report tables and return the held-out metrics as (metric, value) rows."""
     rows = with_split(curated).persist()
-    model = fit(rows.filter(F.col("split") == "train"))
-    save(model, model_dir)
+    model = fit(rows.filter(F.col("split") == "train"), rounds=rounds)
+    for path in model_dirs:
+        save(model, path)
     scored_all = score(model, _labelled(rows)).persist()
     write_reports(scored_all, model, report_dir)
     test = scored_all.filter(F.col("split") == "test")
@@ -144,17 +151,28 @@ def train_and_evaluate(curated: DataFrame, model_dir: str, report_dir: str) -> D
 
 
 def model_dir(spark: SparkSession, tables_dir: str, name: str = "sales_classifier") -> str:
-    key = hashlib.sha1(tables_dir.encode()).hexdigest()[:12]
-    return workspace(spark, "models", key, name)
+    """Where the classifier in service is saved."""
+    return saved_path(spark, tables_dir, "models", name)
 
 
-def saved_or_trained(spark: SparkSession, tables_dir: str) -> PipelineModel:
-    """The saved classifier of ``tables_dir``; trained and saved when absent."""
-    path = model_dir(spark, tables_dir)
-    if path_exists(spark, posixpath.join(path, "model")):
-        return load(path)
-    train_and_evaluate(curated_table(spark, tables_dir), path,
-                       workspace(spark, "reports", fresh=True))
+def export_model_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Where the classifier trained on the export alone is saved; a refresh leaves it as it is."""
+    return model_dir(spark, tables_dir, "export_classifier")
+
+
+def fitted_on_export(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS) -> PipelineModel:
+    """Fit the classifier on the train side of curated sales and save it."""
+    rows = with_split(curated_table(spark, tables_dir))
+    model = fit(rows.filter(F.col("split") == "train"), rounds=rounds)
+    save(model, export_model_dir(spark, tables_dir))
+    return model
+
+
+def export_model(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS) -> PipelineModel:
+    """The saved classifier trained on the export; fitted and saved when absent."""
+    path = export_model_dir(spark, tables_dir)
+    if current_version(spark, path) is None:
+        fitted_on_export(spark, tables_dir, rounds)
     return load(path)
 
 
@@ -166,16 +184,16 @@ def split_of_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("store", "date", "weekly_sales", "high_sales", "split")
 
 
-def trained_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trained_metrics(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS) -> DataFrame:
     """Build curated sales if needed, train, evaluate on held-out weeks, save."""
     curated = curated_table(spark, tables_dir)
-    return train_and_evaluate(curated, model_dir(spark, tables_dir),
-                              workspace(spark, "reports", fresh=True))
+    return train_and_evaluate(curated, [model_dir(spark, tables_dir), export_model_dir(spark, tables_dir)],
+                              workspace(spark, "reports", fresh=True), rounds)
 
 
-def held_out_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The saved (or freshly trained) classifier's scores on the held-out weeks."""
-    model = saved_or_trained(spark, tables_dir)
+def held_out_predictions(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS) -> DataFrame:
+    """Fit and save the classifier, and score the held-out weeks with it."""
+    model = fitted_on_export(spark, tables_dir, rounds)
     rows = with_split(curated_table(spark, tables_dir))
     scored = evaluate(model, rows)
     return scored.select("store", "date", "high_sales", "prediction",
@@ -188,7 +206,7 @@ def held_out_logloss(spark: SparkSession, tables_dir: str) -> DataFrame:
     MLlib reports twice the usual binary log-loss for its logistic loss, so
     the figures are halved.
     """
-    model = saved_or_trained(spark, tables_dir)
+    model = export_model(spark, tables_dir)
     rows = with_split(curated_table(spark, tables_dir)).filter(F.col("split") == "test")
     vectors = model.stages[0].transform(_labelled(rows))
     losses = model.stages[-1].evaluateEachIteration(vectors)
@@ -198,15 +216,13 @@ def held_out_logloss(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Importance of each feature in the trained classifier, ranked."""
-    return importances(saved_or_trained(spark, tables_dir))
+    return importances(export_model(spark, tables_dir))
 
 
-def roundtrip_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out scores of the trained model and of its saved-and-reloaded copy."""
-    model = saved_or_trained(spark, tables_dir)
-    path = workspace(spark, "models", "roundtrip", fresh=True)
-    save(model, path)
-    reloaded = load(path)
+def roundtrip_scores(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS) -> DataFrame:
+    """Held-out scores of a model as fitted, in memory, and of its saved-and-reloaded copy."""
+    model = fitted_on_export(spark, tables_dir, rounds)
+    reloaded = load(export_model_dir(spark, tables_dir))
     if model_features(reloaded) != list(FEATURES):
         raise AssertionError("reloaded feature order differs")
     rows = with_split(curated_table(spark, tables_dir)).filter(F.col("split") == "test")
@@ -235,10 +251,9 @@ def saved_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.metric_rows(scored_all.filter(F.col("split") == "test"), LABEL)
 
 
-def refreshed_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def refreshed_metrics(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS) -> DataFrame:
     """Retrain on raw plus ingested sales and replace the saved model."""
     curated = curated_with_ingested(spark, tables_dir)
     staged, curated_path = layer_paths(spark, tables_dir, "with_ingest")
     curated = write_layers(curated, staged, curated_path)
-    return train_and_evaluate(curated, model_dir(spark, tables_dir),
-                              workspace(spark, "reports", fresh=True))
+    return train_and_evaluate(curated, [model_dir(spark, tables_dir)], workspace(spark, "reports", fresh=True), rounds)

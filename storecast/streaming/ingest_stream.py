@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storecast.plans.ingest import LOG_COLUMNS, accepted_records, checked_requests, quarantine_rows
-from storecast.session import workspace
+from storecast.session import saved_path
 from storecast.streaming import common
 
 
@@ -30,8 +30,8 @@ def ingest_batches(stream: DataFrame, log_path: str, quarantine_path: str, check
 
 
 def streamed_sales_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the upload table into a new sales log; the log afterwards."""
-    base = workspace(spark, "ingest_stream", fresh=True)
+    """Stream the upload table into its sales log; the log afterwards."""
+    base = saved_path(spark, tables_dir, "ingest_stream")
     log_path = posixpath.join(base, "sales_log")
     ingest_batches(common.read_stream(spark, tables_dir, "ingest_requests"), log_path,
                    posixpath.join(base, "quarantine"), posixpath.join(base, "checkpoint"))

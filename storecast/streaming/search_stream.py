@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from storecast.plans.retrieval import search_answers
-from storecast.session import workspace
+from storecast.session import saved_path
 from storecast.sources.tables import read_table
 from storecast.streaming import common
 
@@ -24,7 +24,7 @@ def search_batches(stream: DataFrame, docs: DataFrame, out_path: str, checkpoint
 def streamed_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the search request table; every request's hits written once."""
     docs = read_table(spark, tables_dir, "knowledge_docs")
-    base = workspace(spark, "search_stream", fresh=True)
+    base = saved_path(spark, tables_dir, "search_stream")
     out = posixpath.join(base, "answers")
     search_batches(common.read_stream(spark, tables_dir, "search_requests"), docs, out,
                    posixpath.join(base, "checkpoint"))

@@ -6,6 +6,7 @@ from sql_results import canon, duck_rows
 from storecast.plans import __file__ as plans_file
 from storecast.plans import curate
 from storecast.schemas import CURATED_COLUMNS, RAW_SALES_SCHEMA
+from storecast.sources.versions import new_version, read_current
 from storecast.sqlfiles import read_sql, with_curated
 
 
@@ -94,7 +95,7 @@ def test_layers_rerun_keeps_rows(spark, sf01, tmp_path):
     staged, cur = str(tmp_path / "staged"), str(tmp_path / "curated")
     first = canon(curate.write_layers(df, staged, cur).collect())
     second = canon(curate.write_layers(df, staged, cur).collect())
-    assert first == second == canon(spark.read.parquet(staged).collect())
+    assert first == second == canon(read_current(spark, staged).collect())
 
 
 def test_load_or_rebuild_fails_without_input(spark, tmp_path):
@@ -117,8 +118,7 @@ def test_approx_median_label_within_rank_error(spark, sf01):
 
 def test_unfinished_layer_is_rebuilt(spark, sf01, tmp_path):
     cur = tmp_path / "curated"
-    spark.range(3).write.parquet(str(cur))
-    (cur / "_SUCCESS").unlink()
+    spark.range(3).write.parquet(new_version(str(cur)))
     out = curate.load_or_rebuild(spark, str(cur), str(tmp_path / "staged"),
                                  lambda: curate.read_raw_sales(spark, sf01))
     assert out.columns == CURATED_COLUMNS
