@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import argparse
 
-from storecast.plans import anomalies, curate, ingest, reconcile, retrieval, routing, serving, training
+from storecast.plans import anomalies, curate, forecast, ingest, reconcile, retrieval, routing, serving, training
 from storecast.session import build_session
 from storecast.streaming import anomaly_stream, ingest_stream, route_stream, score_stream, search_stream
 
@@ -32,6 +32,7 @@ JOBS = {
     "refresh-model": training.refreshed_metrics,
     "feature-importances": training.feature_ranking,
     "score": serving.batch_scores,
+    "forecast": forecast.next_week_forecasts,
     "serve": serving.served_predictions,
     "served-accuracy": serving.served_accuracy,
     "embed-catalog": retrieval.embedded_catalog,
