@@ -52,6 +52,9 @@ def reconciled_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Uploaded records without a readable date are saved apart.
     """
-    uploads = uploaded_figures(checked_requests(read_table(spark, tables_dir, "ingest_requests"))).checkpoint()
+    # Persisted, so that filters stay above the spread and validation runs on every core.
+    checked = checked_requests(read_table(spark, tables_dir, "ingest_requests")).persist()
+    uploads = uploaded_figures(checked).checkpoint()
+    checked.unpersist()
     replace_table(uploads.filter("week is null").drop("week"), saved_path(spark, tables_dir, "undated_uploads"))
     return reconcile(clean_sales(read_raw_sales(spark, tables_dir)), uploads.filter("week is not null"))
