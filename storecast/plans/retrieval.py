@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storecast.functions import text as textf
-from storecast.functions.vectors import as_doubles, valid_vector, zero_vector
+from storecast.functions.vectors import valid_vector, zero_vector
 from storecast.operators import cleaning, embedding, knn
 from storecast.operators.series import POS, number_rows
 from storecast.operators.validation import search_check
@@ -66,11 +66,11 @@ def accepted_searches(requests: DataFrame) -> DataFrame:
 
 
 def candidates(docs: DataFrame, exclude_zero: bool, width: int = VECTOR_WIDTH) -> DataFrame:
-    """Documents with a valid vector, as (doc_id, vec double array)."""
+    """Documents with a valid vector, as (doc_id, vec)."""
     ok = valid_vector(F.col("content_vector"), width)
     if exclude_zero:
         ok = ok & ~zero_vector(F.col("content_vector"))
-    return docs.filter(ok).select("doc_id", as_doubles(F.col("content_vector")).alias("vec"))
+    return docs.filter(ok).select("doc_id", F.col("content_vector").alias("vec"))
 
 
 def query_vectors(requests: DataFrame, exclude_zero: bool, width: int = VECTOR_WIDTH) -> DataFrame:
@@ -78,7 +78,7 @@ def query_vectors(requests: DataFrame, exclude_zero: bool, width: int = VECTOR_W
     if exclude_zero:
         ok = ok & ~zero_vector(F.col("query_vector"))
     return requests.filter(ok).select(F.col("query_id").alias("qid"),
-                                      as_doubles(F.col("query_vector")).alias("vec"), "k")
+                                      F.col("query_vector").alias("vec"), "k")
 
 
 def vectors_or_embedded(requests: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
@@ -234,9 +234,9 @@ def saved_index_answers(spark: SparkSession, tables_dir: str, requests: DataFram
     if index is None:
         raise FileNotFoundError("no saved text index; refresh it first")
     q = embedding.embed(accepted_searches(requests), "query", "_vector").filter(~zero_vector(F.col("_vector")))
-    hits = knn.exact_top_k(q.select(F.col("query_id").alias("qid"), as_doubles(F.col("_vector")).alias("vec"), "k"),
+    hits = knn.exact_top_k(q.select(F.col("query_id").alias("qid"), F.col("_vector").alias("vec"), "k"),
                            index.filter(~zero_vector(F.col("content_vector")))
-                           .select("doc_id", as_doubles(F.col("content_vector")).alias("vec")), "cosine")
+                           .select("doc_id", F.col("content_vector").alias("vec")), "cosine")
     return with_text(hits, index).select(F.col("qid").alias("query_id"), "rank", "content", "source", "score")
 
 
@@ -261,9 +261,9 @@ def text_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "knowledge_docs")
     q = embedding.embed(requests, "query", "query_vector_text")
     q = q.filter(~zero_vector(F.col("query_vector_text"))).select(
-        F.col("query_id").alias("qid"), as_doubles(F.col("query_vector_text")).alias("vec"), "k")
+        F.col("query_id").alias("qid"), F.col("query_vector_text").alias("vec"), "k")
     d = embedding.embed(docs.select("doc_id", "content"), "content", "text_vector")
-    d = d.filter(~zero_vector(F.col("text_vector"))).select("doc_id", as_doubles(F.col("text_vector")).alias("vec"))
+    d = d.filter(~zero_vector(F.col("text_vector"))).select("doc_id", F.col("text_vector").alias("vec"))
     hits = knn.exact_top_k(q, d, "cosine").withColumnRenamed("qid", "query_id")
     return (with_text(hits, docs).join(requests.select("query_id", "query"), "query_id")
             .select("query_id", "query", "rank", "doc_id", "content", "source", "score"))
