@@ -1,5 +1,6 @@
 import posixpath
 
+import pytest
 from pyspark.sql import functions as F
 
 from storecast.plans import ingest
@@ -75,16 +76,44 @@ def test_anomaly_stream_restart_keeps_global_outliers(spark, sf01, tmp_path):
 
     requests = spark.read.parquet(f"{sf01}/ingest_requests.parquet")
     landing = str(tmp_path / "landing")
-    store, moments, out, ckpt = (str(tmp_path / n) for n in ("records", "moments", "out", "ckpt"))
+    store, moments, ckpt = (str(tmp_path / n) for n in ("records", "moments", "ckpt"))
     for i in range(2):
         requests.filter(F.col("request_id") % 2 == i).write.parquet(posixpath.join(landing, f"part_{i}"))
-        anomaly_stream.watch(common.read_landing(spark, landing, requests.schema), store, moments, out, ckpt)
-    got = {(r.request_id, r.record_index) for r in spark.read.parquet(out).collect()}
+        anomaly_stream.watch(common.read_landing(spark, landing, requests.schema, max_files=1), store, moments, ckpt)
+    merged = anomaly_stream.merged_moments(spark, moments)
+    found = anomaly_stream.cross_checked(spark.read.parquet(store), merged).collect()
     recs = ingest.accepted_records(ingest.checked_requests(requests)).filter("weekly_sales >= 0")
     m = recs.agg(F.avg("weekly_sales").alias("mu"), F.stddev_samp("weekly_sales").alias("s")).first()
-    want = {(r.request_id, r.record_index) for r in
+    want = {(r.request_id, r.record_index): (r.weekly_sales - m.mu) / m.s for r in
             recs.filter(F.abs((F.col("weekly_sales") - m.mu) / m.s) > 2).collect()}
-    assert got == want
+    assert {(r.request_id, r.record_index) for r in found} == set(want) and len(found) == len(want)
+    for r in found:
+        assert r.z_score == pytest.approx(want[r.request_id, r.record_index], rel=1e-9)
+        assert r.batch_z_score == pytest.approx(r.z_score, rel=1e-9)
+
+
+def _records(spark, sales):
+    rows = [(i, 0, 1, "1-1-2021", float(x)) for i, x in enumerate(sales)]
+    return spark.createDataFrame(rows, "request_id long, record_index int, store int, date string, weekly_sales double")
+
+
+def test_merged_moments_that_miss_records_fail(spark):
+    from storecast.streaming import anomaly_stream
+
+    records = _records(spark, [1, 2, 3, 4, 50])
+    right = anomaly_stream.measured(records)
+    assert anomaly_stream.cross_checked(records, right).count() == 0
+    for wrong in (right._replace(n=4), right._replace(mean=right.mean * 1.01), right._replace(squares=1.0)):
+        with pytest.raises(ValueError):
+            anomaly_stream.cross_checked(records, wrong)
+
+
+@pytest.mark.parametrize("sales", [[], [7.3], [0.1] * 7])
+def test_no_outliers_without_spread(spark, sales):
+    from storecast.streaming import anomaly_stream
+
+    parts = [anomaly_stream.measured(_records(spark, part)) for part in (sales[:3], sales[3:])]
+    assert anomaly_stream.cross_checked(_records(spark, sales), parts[0].merge(parts[1])).count() == 0
 
 
 def test_search_stream_restart_answers_each_request_once(spark, sf01, tmp_path):
