@@ -176,10 +176,11 @@ def upserted_knowledge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deduplicate(docs: DataFrame) -> DataFrame:
     """One document per group of copies (same content, source and vector),
     the one with the smallest doc_id.  A partial min per partition keeps a
-    large group of copies from landing whole on one task."""
-    return (docs.groupBy("content", "source", "content_vector")
-            .agg(F.min("doc_id").alias("doc_id"))
-            .select("doc_id", "content", "source", "content_vector"))
+    large group of copies from landing whole on one task; texts are grouped by
+    digest, so no sort compares long texts."""
+    return (docs.groupBy(F.sha2("content", 256).alias("_digest"), "source", "content_vector")
+            .agg(F.min(F.struct("doc_id", "content")).alias("_kept"))
+            .select("_kept.doc_id", "_kept.content", "source", "content_vector"))
 
 
 def deduplicated_knowledge(spark: SparkSession, tables_dir: str) -> DataFrame:
