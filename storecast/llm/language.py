@@ -165,19 +165,22 @@ def train_language_model(docs: DataFrame, rows_per_language: int = 1500) -> Lang
     """Fit on ``docs`` (``text``, ``lang``), leaving out rows with either of them null.
 
     Document frequencies come from all rows.  The regression itself is fitted
-    on a sample of about ``rows_per_language`` rows of each language, drawn by
-    a hash of the text; a fifth of it is kept aside for the temperature.
+    on a sample of about ``rows_per_language`` different texts of each language,
+    drawn by a hash of the text, so a text found everywhere can't fill it; a
+    fifth of the sample is kept aside for the temperature.
     """
     docs = docs.filter(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang")
-    counts = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
+    counts = {r["lang"]: r for r in docs.groupBy("lang").agg(
+        F.count("text").alias("rows"), F.approx_count_distinct("text").alias("texts")).collect()}
     languages = sorted(counts)
     if not languages:
         return LanguageModel([UNKNOWN], np.zeros((_BUCKETS, 1)))
     frequencies = _document_frequencies(docs)
-    idf = np.log((1 + sum(counts.values())) / (1 + frequencies)) + 1
+    idf = np.log((1 + sum(r["rows"] for r in counts.values())) / (1 + frequencies)) + 1
     drawn = F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1 << 30)) / (1 << 30)
-    share = F.create_map(*(F.lit(x) for k in languages for x in (k, rows_per_language / counts[k])))
+    share = F.create_map(*(F.lit(x) for k in languages for x in (k, rows_per_language / counts[k]["texts"])))
     sample = (docs.withColumn("draw", drawn).filter(F.col("draw") < share[F.col("lang")])
+              .dropDuplicates(["text", "lang"])
               .withColumn("aside", F.pmod(F.xxhash64("text", F.lit(12)), F.lit(5)) == 0))
     rows = [(languages.index(lang), aside, at, _SCALE * idf[at] * value)
             for lang, aside, at, value in sorted(_features(sample), key=lambda r: (r[0], len(r[2]), float(r[3].sum())))]

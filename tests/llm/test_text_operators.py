@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from storecast.llm.language import fit_ftrl, fit_temperature, identify, train_language_model
@@ -118,6 +119,14 @@ def test_near_duplicate_groups(spark, odd_docs, tile_rows):
     assert got == want and got[6] == 1 and got[4] == 2
 
 
+def test_a_language_of_copies_is_learnt(spark):
+    copies = spark.range(5000).select(F.lit("zzz yyy zzyy").alias("text"), F.lit("a").alias("lang"))
+    others = spark.createDataFrame([(_words(i, 20).replace("z", "").replace("y", ""), "b") for i in range(40)],
+                                   "text string, lang string")
+    model = train_language_model(copies.unionByName(others), rows_per_language=30)
+    assert model.predict(pa.array(["zzz yyy zzyy", "bond cart bed"]))[0] == ["a", "b"]
+
+
 def test_languages_on_held_out_rows(spark):
     letters = {"aa": "abcde", "bb": "defgh", "cc": "ijklm"}
     rng = np.random.default_rng(3)
