@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import functools
 import hashlib
+import itertools
 import os
 
 import duckdb
@@ -26,35 +27,47 @@ from storecast.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """How texts are cut into words before merging."""
 
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 400_000
 """Words whose tokens a Python worker remembers; others are encoded again in the next slice of text."""
 
-_SLICE_BYTES = 1 << 21
-_BYTES_A_QUERY = 1 << 19
+# New words are merged together for a large slice, as each query repeats some fixed work.
+_SLICE_BYTES = 1 << 23
+_BYTES_A_QUERY = 1 << 20
+_TOKENS_A_QUERY = 1 << 19
 
 # merges.rank_once is twice the merged token, plus one if that token takes part in a merge of
 # lower rank than its own.  Contracting such a pair can change which pair is next, so only the
 # leftmost one is taken; of other pairs all are, and in a run of overlapping ones every second.
+# place holds word and position, so that one order serves all words.
 _ENCODE = """
-WITH RECURSIVE tokens(word, pos, token) USING KEY (word, pos) AS (
-    SELECT word, pos, token FROM pieces
+WITH RECURSIVE tokens(place, token) USING KEY (place) AS (
+    SELECT word::BIGINT << 32 | pos, token FROM pieces
     UNION ALL
-    SELECT word, pos,
-           CASE WHEN rank_once = best AND (CASE WHEN best % 2 = 1 THEN n = leftmost ELSE run % 2 = 0 END)
-                THEN best // 2
-                WHEN (CASE WHEN best % 2 = 1 THEN n - 1 = leftmost ELSE run % 2 = 1 END) THEN NULL
-                ELSE token END
-    FROM (SELECT *, n - 1 - coalesce(max(CASE WHEN rank_once IS DISTINCT FROM best THEN n END) OVER earlier, 0) AS run,
-                 min(CASE WHEN rank_once = best THEN n END) OVER (PARTITION BY word) AS leftmost
-          FROM (SELECT *, min(rank_once) OVER (PARTITION BY word) AS best
-                FROM (SELECT *, row_number() OVER whole AS n, lead(token) OVER whole AS following
-                      FROM tokens WHERE token IS NOT NULL
-                      WINDOW whole AS (PARTITION BY word ORDER BY pos)) AS live
-                LEFT JOIN merges ON merges.left_token = live.token AND merges.right_token = live.following)
-          WHERE best IS NOT NULL
-          WINDOW earlier AS (PARTITION BY word ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+    (WITH live AS (
+        SELECT place, place >> 32 AS word, token, row_number() OVER ordered AS n,
+               CASE WHEN lead(place) OVER ordered >> 32 = place >> 32
+                    THEN token::BIGINT << 32 | lead(token) OVER ordered END AS pair
+        FROM tokens WHERE token IS NOT NULL WINDOW ordered AS (ORDER BY place)
+    ), ranked AS MATERIALIZED (
+        SELECT place, word, token, n, rank_once FROM live LEFT JOIN merges USING (pair)
+    ), least AS (
+        SELECT word, min(n) AS start, min(rank_once::BIGINT << 32 | n) AS first
+        FROM ranked GROUP BY word HAVING first IS NOT NULL
+    ), chosen AS (
+        SELECT place, token, n, rank_once, start, first >> 32 AS best, first & 4294967295 AS leftmost
+        FROM ranked JOIN least USING (word)
+    ), runs AS (
+        SELECT *, n - greatest(start, 1 + coalesce(max(CASE WHEN rank_once IS DISTINCT FROM best THEN n END)
+            OVER (ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) AS run
+        FROM chosen
+    )
+    SELECT place, CASE
+        WHEN rank_once = best AND CASE WHEN best % 2 = 1 THEN n = leftmost ELSE run % 2 = 0 END THEN best // 2
+        WHEN CASE WHEN best % 2 = 1 THEN n - 1 = leftmost ELSE run % 2 = 1 END THEN NULL
+        ELSE token END::INTEGER
+    FROM runs)
 )
-SELECT word, token FROM tokens WHERE token IS NOT NULL ORDER BY word, pos
+SELECT (place >> 32)::INTEGER AS word, token FROM tokens WHERE token IS NOT NULL ORDER BY place
 """
 
 _DECODE = """
@@ -75,7 +88,7 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks, self.split = ranks, regex.compile(pattern).findall
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        self.known: dict[str, int] = {}
+        self.known = _Numbers()
         self.starts, self.ids = np.zeros(1, np.int64), np.empty(0, np.int32)
         merges = np.array([(ranks[token[:i]], ranks[token[i:]], rank) for token, rank in ranks.items()
                            for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks],
@@ -85,7 +98,7 @@ class ByteBpe:
             np.minimum.at(first_use, merges[:, side], merges[:, 2])
         once = first_use[merges[:, 2]] < merges[:, 2]
         self.db = duckdb.connect(config={"threads": 1, "temp_directory": ""})
-        self._table("merges", left_token=merges[:, 0], right_token=merges[:, 1], rank_once=merges[:, 2] * 2 + once)
+        self._table("merges", pair=merges[:, 0].astype(np.int64) << 32 | merges[:, 1], rank_once=merges[:, 2] * 2 + once)
         # One character a byte, so that the database can join them as strings.
         self._table("vocabulary", token=np.fromiter(ranks.values(), np.int32),
                     characters=[token.decode("latin-1") for token in ranks])
@@ -111,10 +124,10 @@ class ByteBpe:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, laid end to end, and the n + 1 offsets between them."""
-        split = [self.split(text) for text in texts]
-        words = [word for text in split for word in text]
-        new = list(set(words).difference(self.known))
-        sizes, ids, at = [], [self.ids], 0
+        before = len(self.known)
+        split = [np.fromiter(map(self.known.__getitem__, self.split(text)), np.int64) for text in texts]
+        new = list(itertools.islice(self.known, before, None))
+        sizes, ids, at = [np.diff(self.starts)], [self.ids], 0
         ends = np.cumsum([len(word) for word in new])
         while at < len(new):
             stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + _BYTES_A_QUERY, "right")))
@@ -122,32 +135,44 @@ class ByteBpe:
             sizes.append(counts)
             ids.append(tokens)
             at = stop
-        starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate([np.empty(0, np.int64), *sizes]),
-                                                                         dtype=np.int64)])
-        ids = np.concatenate(ids)
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        number = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        starts, ids = _offsets(np.concatenate(sizes)), np.concatenate(ids)
         if len(self.known) <= KNOWN_WORDS:
             self.starts, self.ids = starts, ids
         else:
-            for word in new:
-                del self.known[word]
+            for _ in new:
+                self.known.popitem()
+        number = np.concatenate([np.empty(0, np.int64), *split])
         length = starts[number + 1] - starts[number]
-        ends = np.concatenate([[0], np.cumsum(length)])
+        ends = _offsets(length)
         place = np.repeat(starts[number] - ends[:-1], length) + np.arange(ends[-1])
-        return ends[np.concatenate([[0], np.cumsum([len(text) for text in split], dtype=np.int64)])], ids[place]
+        return ends[_offsets(np.array([len(text) for text in split], np.int64))], ids[place]
 
     def decode(self, offsets: np.ndarray, ids: np.ndarray) -> list[bytes]:
         """The bytes behind each text's ids."""
-        text = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
-        self._table("ids", text=text, pos=np.arange(len(ids)), token=ids)
-        found = self.db.sql(_DECODE).to_arrow_table()
-        out = [b""] * (len(offsets) - 1)
-        for number, characters in zip(found["text"].to_pylist(), found["characters"].to_pylist()):
-            out[number] = characters.encode("latin-1")
+        out, at = [b""] * (len(offsets) - 1), 0
+        while at < len(out):
+            stop = max(at + 1, int(np.searchsorted(offsets, offsets[at] + _TOKENS_A_QUERY, "right")) - 1)
+            text = np.repeat(np.arange(at, stop, dtype=np.int32), np.diff(offsets[at:stop + 1]))
+            self._table("ids", text=text, pos=np.arange(len(text)), token=ids[offsets[at]:offsets[stop]])
+            found = self.db.sql(_DECODE).to_arrow_table()
+            for number, characters in zip(found["text"].to_pylist(), found["characters"].to_pylist()):
+                out[number] = characters.encode("latin-1")
+            at = stop
         return out
 
 
+def _offsets(sizes: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
+class _Numbers(dict):
+    """Numbers words from 0 in the order in which they are first looked up."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 @functools.lru_cache(1)
 def _tokenizer(path: str, pattern: str) -> ByteBpe:
     return ByteBpe(read_ranks(path), pattern)
@@ -188,9 +213,9 @@ def decode_ids(encoded: DataFrame, id_col: str = "doc_id", ids_col: str = "ids",
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
                 lists = part[ids_col]
-                offsets = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())])
                 decoded = _tokenizer(_ranks_path(ranks, tokenizer_dir), SPLIT_PATTERN).decode(
-                    offsets, lists.flatten().to_numpy(zero_copy_only=False).astype(np.int32))
+                    _offsets(lists.value_lengths().fill_null(0).to_numpy()),
+                    lists.flatten().to_numpy(zero_copy_only=False).astype(np.int32))
                 yield pa.RecordBatch.from_arrays([part[id_col], pa.array(decoded, pa.binary())], [id_col, "bytes"])
 
     kind = encoded.schema[id_col].dataType.simpleString()
