@@ -160,6 +160,14 @@ def export_model_dir(spark: SparkSession, tables_dir: str) -> str:
     return model_dir(spark, tables_dir, "export_classifier")
 
 
+def load_in_service(spark: SparkSession, tables_dir: str) -> PipelineModel:
+    """The classifier in service: the last one evaluated or refreshed, else the
+    one trained on the export; fails when neither was saved."""
+    service = model_dir(spark, tables_dir)
+    trained = current_version(spark, service) is not None
+    return load(service if trained else export_model_dir(spark, tables_dir))
+
+
 def fitted_on_export(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS) -> PipelineModel:
     """Fit the classifier on the train side of curated sales and save it."""
     rows = with_split(curated_table(spark, tables_dir))
@@ -239,8 +247,7 @@ def roundtrip_scores(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS)
 def saved_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reload the saved classifier and measure it on the held-out weeks,
     using the saved features present in the table, in saved order."""
-    path = model_dir(spark, tables_dir)
-    model = load(path)
+    model = load_in_service(spark, tables_dir)
     curated = curated_table(spark, tables_dir)
     feats = [f for f in model_features(model) if f in curated.columns]
     if feats != model_features(model):

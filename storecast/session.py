@@ -1,11 +1,12 @@
 """Session helpers: building a session and finding shared scratch space.
 
-Jobs that write (layers, logs, models, stream sinks and progress) put their
-files below the folder named in ``spark.storecast.dir``, or else in
-``spark.checkpoint.dir``.  It is shared by every executor and stays the same
-from session to session, so a later session finds what an earlier one saved.
-The library only reads the settings; callers such as tests set the checkpoint
-folder when it is unset.
+What later runs read (layers, logs, models, indexes, stream sinks and progress)
+lies below the folder named in ``spark.storecast.dir``, or else in the warehouse
+folder that the session was given, or else in ``spark.checkpoint.dir``.  Scratch
+tables lie below the first or the last of them.  These folders are shared by
+every executor and stay the same from session to session, so a later session
+finds what an earlier one saved.  The library only reads the settings; callers
+such as tests set the checkpoint folder when it is unset.
 """
 
 from __future__ import annotations
@@ -76,8 +77,18 @@ def workspace(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
 
 
 def saved_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
-    """Where jobs over ``tables_dir`` keep what later runs read."""
-    return workspace(spark, "saved", hashlib.sha1(tables_dir.encode()).hexdigest()[:12], *parts)
+    """Where jobs over ``tables_dir`` keep what later runs read.
+
+    Checkpoint folders are scratch that each session may have to itself, so a
+    warehouse folder is preferred where one was set; Spark's default one, in
+    the current folder of this machine, isn't used.
+    """
+    place = posixpath.normpath(tables_dir) if "://" not in tables_dir else tables_dir.rstrip("/")
+    key = hashlib.sha1(place.encode()).hexdigest()[:12]
+    warehouse = spark.sparkContext.getConf().get("spark.sql.warehouse.dir", None)
+    if warehouse and not spark.conf.get("spark.storecast.dir", None):
+        return posixpath.join(warehouse, "storecast", "saved", key, *parts)
+    return workspace(spark, "saved", key, *parts)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -26,8 +26,13 @@ def new_version(path: str) -> str:
 
 
 def make_current(spark: SparkSession, path: str, version: str) -> None:
-    entry = spark.createDataFrame([(time.time_ns(), posixpath.basename(version))], _ENTRY)
-    entry.coalesce(1).write.mode("append").parquet(posixpath.join(path, "current"))
+    """Let readers of ``path`` find ``version`` from now on; the latest call counts.
+
+    Each entry has a folder of its own, so jobs that save at the same time don't meet.
+    """
+    name = posixpath.basename(version)
+    entry = spark.createDataFrame([(time.time_ns(), name)], _ENTRY)
+    entry.coalesce(1).write.parquet(posixpath.join(path, "current", name))
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:
@@ -35,7 +40,8 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     entries = posixpath.join(path, "current")
     if not path_exists(spark, entries):
         return None
-    latest = spark.read.schema(_ENTRY).parquet(entries).orderBy(F.desc("at")).first()
+    latest = (spark.read.schema(_ENTRY).option("recursiveFileLookup", "true").parquet(entries)
+              .orderBy(F.desc("at")).first())
     return latest and posixpath.join(path, "versions", latest["version"])
 
 

@@ -29,6 +29,19 @@ def test_a_later_session_scores_with_the_saved_model(data_dir, tmp_path):
                        cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
+def test_sessions_with_own_checkpoints_share_the_warehouse(data_dir, tmp_path):
+    tables = os.path.join(data_dir, "sf0.001")
+    session = _SESSION.replace('.config("spark.ui', f'.config("spark.sql.warehouse.dir", "{tmp_path}/warehouse").config("spark.ui')
+    jobs = ("training.held_out_predictions(spark, sys.argv[2], rounds=2).collect()",
+            "assert serving.batch_scores(spark, sys.argv[2] + '/').count() > 0\n"
+            "try: serving.batch_scores(spark, '/elsewhere')\n"
+            "except FileNotFoundError: pass\n"
+            "else: raise AssertionError('scored without a model')")
+    for i, job in enumerate(jobs):
+        subprocess.run([sys.executable, "-c", session + job, f"{tmp_path}/{i}", tables], check=True,
+                       cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
+
 def test_earlier_readers_keep_their_files(spark, sf01):
     before = curate.curated_sales(spark, sf01)
     n = before.count()
