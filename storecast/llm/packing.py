@@ -24,7 +24,7 @@ from storecast.llm.common import stored, text_slices
 from storecast.operators.series import POS, number_rows
 from storecast.sources.tables import read_table
 
-_WORDS_KEPT = 1 << 19
+_WORDS_KEPT = 1 << 18
 _WORDS_AT_ONCE = 64
 
 
@@ -223,9 +223,13 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     or empty text is its end token alone; repeated rows are packed each; an
     empty table gives an empty result; other columns are ignored.
     """
-    pieces = stored(token_pieces(docs, id_col, text_col, capacity, end_id, tokenizer, tokenizer_dir, keep_ids),
-                    "pieces")
-    return (pack(pieces, capacity).withColumnRenamed("id", id_col)
+    pieces = token_pieces(docs, id_col, text_col, capacity, end_id, tokenizer, tokenizer_dir, keep_ids)
+    pieces = stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    packed = pack(pieces.drop("ids"), capacity)
+    if keep_ids:
+        # Only places are sorted; the ids come to them in one exchange.
+        packed = packed.join(pieces.select("_row", "ids"), "_row")
+    return (packed.withColumnRenamed("id", id_col)
             .select(id_col, "piece", "start", "length", "ids_crc32", "sequence_id", "offset", *["ids"] * keep_ids))
 
 

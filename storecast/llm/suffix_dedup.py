@@ -27,6 +27,12 @@ from storecast.sources.tables import read_table
 
 _GRAM = 32
 _SHARD_RUNS = 8192
+# Runs put into one suffix array, but for a larger group of one anchor.  A run spans less than
+# two windows, so this bounds its bytes, of which each takes about 70 while they are sorted.
+_ARRAY_RUNS = 2048
+# Text hashed at once; longer texts are taken in parts.
+_SLICE_BYTES = 1 << 19
+_LONGEST = 1 << 12
 _RUN = "anchor long, content long, doc long, start long, windows long, known boolean"
 _POSITION_BITS = 28
 _BASE = 0x9E3779B97F4A7C15
@@ -38,11 +44,11 @@ def _byte_values(seed: int) -> np.ndarray:
     return np.random.default_rng(seed).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse, modulo 2^64."""
+@lru_cache(maxsize=1)
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse, modulo 2^64, as many as a slice of text needs."""
     def row(base: int) -> np.ndarray:
-        out = np.full(size, base, np.uint64)
+        out = np.full(_SLICE_BYTES + _LONGEST, base, np.uint64)
         out[0] = 1
         return np.cumprod(out, dtype=np.uint64)
     return row(_BASE), row(pow(_BASE, -1, 1 << 64))
@@ -67,8 +73,18 @@ def anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int, seed: int =
     n = len(data)
     if n < length:
         return tuple(np.empty(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64))
-    size = 1 << int(n).bit_length()
-    power, inverse = _powers(size)
+    if length > _LONGEST:
+        raise ValueError(f"strings of more than {_LONGEST} bytes can't be looked for")
+    if n > _SLICE_BYTES + length - 1:
+        # Parts overlap by a window less a byte, so each window lies in one of them.
+        parts = []
+        for at in range(0, n - length + 1, _SLICE_BYTES):
+            part = data[at:at + _SLICE_BYTES + length - 1]
+            inner = bounds[(bounds > at) & (bounds < at + len(part))] - at
+            found = anchored_runs(part, np.concatenate([[0], inner, [len(part)]]), length, seed, gram)
+            parts.append((found[0], found[1], found[2] + at, found[3]))
+        return tuple(map(np.concatenate, zip(*parts)))
+    power, inverse = _powers()
     upto = np.zeros(n + 1, np.uint64)
     np.cumsum(_byte_values(seed)[data] * power[:n], out=upto[1:])
     least = _mix((upto[gram:] - upto[:-gram]) * inverse[:n + 1 - gram])
@@ -105,6 +121,11 @@ def _later_copies(anchor: np.ndarray, content: np.ndarray, doc: np.ndarray, star
     return later
 
 
+def _slices(batches, rows: int):
+    for batch in batches:
+        yield from (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
+
+
 def _runs(docs: DataFrame, length: int) -> DataFrame:
     """The runs of all documents (``doc``, ``text``).
 
@@ -113,7 +134,7 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
     everywhere doesn't fill one.
     """
     def run(batches):
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", _SLICE_BYTES):
             data, bounds = text_bytes(batch.column("text"))
             anchor, content, start, windows = anchored_runs(data, bounds, length)
             row = np.searchsorted(bounds, start, side="right") - 1
@@ -130,7 +151,7 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
 def _finer_runs(segments: DataFrame, length: int, seed: int) -> DataFrame:
     """Cut ``segments`` of overfull shards again, by a second anchor beside the first."""
     def run(batches):
-        for batch in text_slices(batches, "bytes"):
+        for batch in text_slices(batches, "bytes", _SLICE_BYTES):
             data, bounds = text_bytes(batch.column("bytes").cast(pa.binary()))
             anchor, content, start, windows = anchored_runs(data, bounds, length, seed)
             row = np.searchsorted(bounds, start, side="right") - 1
@@ -193,7 +214,7 @@ def _with_bytes(runs: DataFrame, docs: DataFrame, length: int) -> DataFrame:
     wanted = runs.groupBy("doc").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("runs"))
 
     def run(batches):
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", _SLICE_BYTES):
             data, bounds = text_bytes(batch.column("text"))
             runs = batch.column("runs")
             row = pc.list_parent_indices(runs).to_numpy()
@@ -240,7 +261,7 @@ def repeated_windows(data: np.ndarray, sizes: np.ndarray, windows: np.ndarray, p
 def _shard_repeats(segments: DataFrame, length: int) -> DataFrame:
     """Spans of repeats among segments that share an anchor, by one suffix array per shard."""
     def run(batches):
-        for table in whole_groups(batches, "anchor", _SHARD_RUNS):
+        for table in whole_groups(_slices(batches, _ARRAY_RUNS), "anchor", _ARRAY_RUNS):
             data, bounds = text_bytes(table["bytes"].combine_chunks())
             doc, start, windows = (table[c].to_numpy() for c in ("doc", "start", "windows"))
             _, rank = np.unique(doc, return_inverse=True)

@@ -13,6 +13,7 @@ def test_stages_keep_columns_and_clean_documents(spark, data_dir):
         docs = kept
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, tables)
     assert packed.select("doc_id").distinct().count() == docs.count()
+    assert packed.filter("size(ids) <> length").isEmpty()
 
 
 def test_pipeline_runs_on_an_empty_table(spark, data_dir, tmp_path):

@@ -11,6 +11,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from storecast.llm import suffix_dedup
+from storecast.llm.common import whole_groups
 from storecast.llm.language import fit_ftrl, fit_temperature, identify, train_language_model
 from storecast.llm.simhash import BKForest, fingerprint, near_duplicates
 from storecast.llm.suffix_array import Text, suffix_array
@@ -78,6 +80,28 @@ def test_overfull_shards_are_cut_again(spark):
     assert any(c.any() for c in covered.values())
 
 
+def test_long_texts_are_hashed_in_parts(monkeypatch):
+    data = np.frombuffer((_words(3, 300) + " end").encode(), np.uint8)
+    bounds = np.array([0, 400, 401, len(data)])
+    whole = suffix_dedup.anchored_runs(data, bounds, 100)
+    monkeypatch.setattr(suffix_dedup, "_SLICE_BYTES", 150)
+    parts = suffix_dedup.anchored_runs(data, bounds, 100)
+    assert len(parts[0]) > len(whole[0])
+
+    def anchors(runs):
+        return {at + i: anchor for anchor, _, at, n in zip(*(x.tolist() for x in runs)) for i in range(n)}
+    assert anchors(parts) == anchors(whole)
+    assert len(anchors(whole)) == parts[3].sum() == sum(max(n - 99, 0) for n in np.diff(bounds))
+
+
+def test_suffix_arrays_hold_few_runs_at_once():
+    anchors = np.repeat(np.arange(20_000), 3)
+    batches = [pa.RecordBatch.from_arrays([pa.array(anchors)], ["anchor"])]
+    rows = suffix_dedup._ARRAY_RUNS
+    sizes = [len(t) for t in whole_groups(suffix_dedup._slices(batches, rows), "anchor", rows)]
+    assert sum(sizes) == len(anchors) and max(sizes) <= 2 * rows
+
+
 def test_removed_text_stays_readable(spark):
     text = "é" * 80
     docs = spark.createDataFrame([(1, text), (2, "x" + text + "ü")], "doc_id long, text string")
