@@ -48,8 +48,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of 4,096."""
-    return pack_documents(docs)
+    """Place every document's tokens in sequences of 4,096: the ids of each piece, with its sequence and offset."""
+    return pack_documents(docs, keep_ids=True)
 
 
 STAGES = [
