@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from storecast.functions import text as textf
 from storecast.functions.vectors import valid_vector, zero_vector
-from storecast.operators import cleaning, embedding, knn
+from storecast.operators import cleaning, embedding, knn, vector_index
 from storecast.operators.series import POS, number_rows
 from storecast.operators.validation import search_check
 from storecast.schemas import VECTOR_WIDTH
@@ -214,6 +214,20 @@ def approx_cosine_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("query_id", "rank", "doc_id", "score")
 
 
+def growing_index_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate top-k from a saved index that grows.
+
+    The index is built from the documents whose id ends in a digit; the others
+    join it as saved, and the requests are answered from it.
+    """
+    docs = candidates(read_table(spark, tables_dir, "knowledge_docs"), exclude_zero=True)
+    path, first = saved_path(spark, tables_dir, "vector_index"), F.col("doc_id").rlike("[0-9]$")
+    vector_index.build_index(docs.filter(first), path)
+    vector_index.add_documents(docs.filter(~first), path)
+    hits = vector_index.search_index(query_vectors(_requests(spark, tables_dir), exclude_zero=True), path)
+    return hits.withColumnRenamed("qid", "query_id")
+
+
 def search_answers(requests: DataFrame, docs: DataFrame) -> DataFrame:
     """query_id, query, rank, content, source for every accepted request;
     requests without a vector are embedded from their text."""
