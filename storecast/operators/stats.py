@@ -3,19 +3,17 @@
 All of them are single-row aggregates with partial aggregation on the map
 side, so a hot key or a skewed column never lands on one task.  The exact
 median avoids Spark's ``percentile`` aggregate, which merges every distinct
-value in a single task; it sorts the column across partitions, numbers the
-values and reads the middle ones.
+value in a single task; it counts equal values, sorts the distinct ones across
+partitions and looks for the middle where the partitions' counts say it lies.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storecast.operators.series import POS, number_rows
-
 
 def global_moments(df: DataFrame, col: str) -> DataFrame:
     """One row: ``_n``, ``_mean`` and ``_std`` (sample deviation) of ``col``."""
@@ -38,13 +36,25 @@ def with_zscore(df: DataFrame, col: str = "weekly_sales", out: str = "z_score")
 
 def exact_median(df: DataFrame, col: str) -> float | None:
     """Exact median of non-null ``col``: the mean of the two middle values for
-    an even count, as pandas and SQL define it; None for no values."""
-    numbered = number_rows(df.select(F.col(col).alias("value")).filter("value is not null"), ["value"])
-    n = numbered.count()
-    if not n:
-        return None
-    middle = [r["value"] for r in numbered.filter(F.col(POS).isin((n - 1) // 2, n // 2)).collect()]
-    return sum(middle) / len(middle)
+    an even count, as pandas and SQL define it; None for no values.
+
+    Equal values are counted first, partly before the exchange, so the sort sees
+    each value once, however many rows share it.
+    """
+    counted = (df.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+               .orderBy("value").withColumn("part", F.spark_partition_id()).checkpoint(eager=True))
+    # One row per partition.
+    parts = counted.groupBy("part").agg(F.sum("n").alias("n")).orderBy("part").collect()
+    total, before, middle = sum(p["n"] for p in parts), 0, []
+    for part in parts:
+        ranks = [r - before for r in ((total - 1) // 2, total // 2) if before <= r < before + part["n"]]
+        before += part["n"]
+        if ranks:
+            upto = F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+            running = counted.filter(F.col("part") == part["part"]).withColumn("upto", upto)
+            found = running.agg(*[F.min(F.when(F.col("upto") > r, F.col("value"))) for r in ranks]).first()
+            middle += list(found)
+    return sum(middle) / len(middle) if middle else None
 
 
 def approx_median(df: DataFrame, col: str, rank_error: float = 0.001) -> Column:
