@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from storecast.operators import cleaning, metrics
 from storecast.operators.split import split_side
+from storecast.operators.tree_paths import Ensemble
 from storecast.plans.curate import curate, curated_table, layer_paths, read_raw_sales, write_layers
 from storecast.plans.ingest import curated_with_ingested
 from storecast.schemas import FEATURES, LABEL
@@ -184,6 +185,19 @@ def export_model(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS) ->
     return load(path)
 
 
+def export_ensemble(spark: SparkSession, tables_dir: str) -> Ensemble:
+    """The trees of the saved classifier trained on the export, scored in log-odds."""
+    version = current_version(spark, export_model_dir(spark, tables_dir))
+    trees = spark.read.parquet(posixpath.join(version, "model", "stages", "*", "data"))
+    node, split = F.col("nodeData"), F.col("nodeData.split")
+    rows = trees.select("treeID", node["id"], node["prediction"], split["featureIndex"],
+                        F.coalesce(F.get(split["leftCategoriesOrThreshold"], F.lit(0)), F.lit(0.0)),
+                        node["leftChild"], node["rightChild"]).collect()
+    weights = PipelineModel.load(posixpath.join(version, "model")).stages[-1].treeWeights
+    # The logistic loss takes half the log-odds as its margin.
+    return Ensemble.from_rows([tuple(r) for r in rows], weights, scale=2.0)
+
+
 # --- queries over a folder of tables -------------------------------------------------
 
 def split_of_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
