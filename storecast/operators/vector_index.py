@@ -49,8 +49,7 @@ def fit_words(rows: np.ndarray, k: int, rounds: int = 12, seed: int = 7) -> np.n
     for _ in range(rounds):
         own = _nearest(rows, words)
         counts = np.bincount(own, minlength=len(words))
-        sums = np.zeros_like(words)
-        np.add.at(sums, own, rows)
+        sums = np.stack([np.bincount(own, column, len(words)) for column in rows.T], axis=1)
         words[counts > 0] = sums[counts > 0] / counts[counts > 0, None]
     return words
 
@@ -107,20 +106,19 @@ class _Books:
     def shortlist(self, per_hit: int, least: int):
         """Scores of a tile by code: the query's product with the centre and with each code word."""
         def run(key, q: pd.DataFrame, d: pd.DataFrame) -> pd.DataFrame:
-            found = []
-            if len(q) and len(d):
-                rows, codes = _unit(q["vec"]), np.array(d["vec"].tolist(), np.int64)
-                score = np.repeat((rows @ self.centres[key[0]])[:, None], len(d), axis=1)
+            rows = _unit(q["vec"]) if len(q) and len(d) else np.empty((0, self.bounds[-1]))
+            score = np.repeat((rows @ self.centres[key[0]])[:, None], len(d), axis=1)
+            best = np.empty((0, 0), np.int64)
+            if len(rows):
+                codes = np.array(d["vec"].tolist(), np.int64)
                 for part, (own, words) in enumerate(zip(self.slices(rows), self.words)):
                     score += (own @ words.T)[:, codes[:, part]]
-                for i, (qid, k) in enumerate(zip(q["qid"], q["k"])):
-                    n = min(max(per_hit * k, least), len(d))
-                    best = np.argpartition(-score[i], n - 1)[:n]
-                    found.append(pd.DataFrame({"qid": qid, "doc_id": d["doc_id"].to_numpy()[best],
-                                               "score": score[i, best], "k": k}))
-            return pd.concat(found) if found else pd.DataFrame(
-                {"qid": pd.Series(dtype="int64"), "doc_id": pd.Series(dtype="object"),
-                 "score": pd.Series(dtype="float64"), "k": pd.Series(dtype="int32")})
+                n = min(max(per_hit * int(q["k"].max()), least), len(d))
+                best = np.argpartition(-score, n - 1, axis=1)[:, :n]
+            at = np.repeat(np.arange(len(rows)), best.shape[1])
+            return pd.DataFrame({"qid": q["qid"].to_numpy(np.int64)[at], "k": q["k"].to_numpy(np.int32)[at],
+                                 "doc_id": d["doc_id"].to_numpy(object)[best.ravel()],
+                                 "score": score[at, best.ravel()]})
         return run
 
 
@@ -205,9 +203,10 @@ def search_index(queries: DataFrame, path: str, n_probe: int | None = None, per_
     def product(a: str, b: str):
         return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda s, x: s + x)
 
-    pairs = (short.join(held.select("doc_id", F.col("vec").alias("_doc")), "doc_id")
-             .join(queries.select("qid", F.col("vec").alias("_query")), "qid")
-             .withColumn("score", product("_query", "_doc") / (F.sqrt(product("_query", "_query"))
-                                                               * F.sqrt(product("_doc", "_doc")))))
+    # Lengths are taken before the joins, once a vector instead of once a pair.
+    full = held.select("doc_id", F.col("vec").alias("_doc"), F.sqrt(product("vec", "vec")).alias("_long"))
+    asked = queries.select("qid", F.col("vec").alias("_query"), F.sqrt(product("vec", "vec")).alias("_wide"))
+    pairs = (short.join(full, "doc_id").join(asked, "qid")
+             .withColumn("score", product("_query", "_doc") / (F.col("_wide") * F.col("_long"))))
     return (pairs.withColumn("rank", F.row_number().over(by_code)).filter(F.col("rank") <= F.col("k"))
             .select("qid", "rank", "doc_id", "score"))
