@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame
 
 
 def spread_for_cpu(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """``df`` dealt evenly to ``partitions`` tasks, by default the session's shuffle partitions.
+    """``df`` in enough tasks for steps that spend much CPU per row (JSON validation, text hashing).
 
-    For steps that spend much CPU per row (JSON validation, text hashing),
-    whatever the files that the rows arrive in look like.
+    Tables of as many files as the cluster has cores are split well enough as
+    they are, and nothing is moved.  Rows from fewer files, which one task might
+    read alone, are dealt out evenly to as many tasks as the session has shuffle
+    partitions; ``partitions`` asks for a number of them, whatever the files.
     """
+    if partitions is None and len(df.inputFiles()) >= df.sparkSession.sparkContext.defaultParallelism:
+        return df
     return df.repartition(partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))

@@ -1,4 +1,4 @@
-from storecast.plans import curate, retrieval
+from storecast.plans import curate, ingest, retrieval
 
 
 def _plan(df, capsys):
@@ -17,3 +17,12 @@ def test_search_reads_only_needed_columns(spark, sf01, capsys):
     plan = _plan(retrieval.cosine_hits(spark, sf01), capsys)
     docs_scan = [line for line in plan.splitlines() if "FileScan parquet [doc_id" in line]
     assert docs_scan and "content#" not in docs_scan[0].split("]")[0]
+
+
+def test_bodies_of_many_files_are_validated_where_they_are_read(spark, sf01, tmp_path, capsys):
+    whole = spark.read.parquet(f"{sf01}/ingest_requests.parquet")
+    whole.repartition(2 * spark.sparkContext.defaultParallelism).write.parquet(f"{tmp_path}/calls")
+    many = spark.read.parquet(f"{tmp_path}/calls")
+    assert "Exchange" not in _plan(ingest.validation_results(many), capsys)
+    assert "RoundRobinPartitioning" in _plan(ingest.validation_results(whole), capsys)
+    assert sorted(ingest.validation_results(many).collect()) == sorted(ingest.validation_results(whole).collect())
