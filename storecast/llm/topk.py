@@ -27,7 +27,7 @@ _NONE = -(1 << 63)
 def _partials(asks: np.ndarray, rows: np.ndarray, slices: int) -> np.ndarray:
     """Whole-number partial scores, slice by slice: (slices, queries, candidates)."""
     parts = np.array_split(np.arange(asks.shape[1]), slices)
-    size = np.abs(asks).max(initial=0) * np.abs(rows).max(initial=0) * asks.shape[1]
+    size = int(np.abs(asks).max(initial=0)) * int(np.abs(rows).max(initial=0)) * asks.shape[1]
     # Doubles add whole numbers exactly up to 2^53; beyond that, longs do.
     kind = np.float64 if size < _EXACT else np.int64
     return np.stack([asks[:, p].astype(kind) @ rows[:, p].astype(kind).T for p in parts]).astype(np.int64)

@@ -31,6 +31,18 @@ def test_shards_are_even_and_gapless(spark):
     assert shard_by_size(records.limit(0), "grp", "id", "size", 4).count() == 0
 
 
+def test_groups_stay_whole_in_even_shards(spark):
+    # Group 7 holds a tenth of all bytes and fits a shard; group 8 holds two fifths and can't.
+    rows = [(i, 7 if i % 10 == 0 else 8 if i % 10 < 5 else 100 + i % 900, 10) for i in range(9000)]
+    records = spark.createDataFrame(rows, "id long, grp long, size long")
+    got = shard_by_size(records, "grp", "id", "size", 4).toPandas()
+    sizes = got.groupby("shard")["size"].sum()
+    assert len(sizes) == 4 and sizes.max() < 1.05 * sizes.mean()
+    spread = got.groupby("grp")["shard"].nunique()
+    assert spread.drop(8).max() == 1 and spread[8] > 1
+    assert all(sorted(g) == list(range(len(g))) for _, g in got.groupby("shard")["slot"])
+
+
 def _best_fit(lengths, capacity):
     """Best-fit decreasing, one piece at a time."""
     free = []
