@@ -24,6 +24,7 @@ UNKNOWN = "und"
 _BUCKETS = 1 << 16
 _ORDERS = (1, 2, 3)
 _SCALE = 30.0
+_SLICE_BYTES = 1 << 18
 
 
 def ngram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -198,10 +199,13 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     """
     docs = docs.drop("lang_pred", "score")
     lettered = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
-    rows = docs.select(F.struct("*").alias("record"), F.col(text_col).alias("text"), lettered.alias("lettered"))
+    rows = docs.select(F.struct("*").alias("record"), lettered.alias("lettered"))
+    at = docs.columns.index(text_col)
 
     def run(batches):
-        for batch in text_slices(batches, "text"):
+        # The text is read from the record, so that it's sent and held once.
+        named = (b.append_column("text", pc.struct_field(b.column("record"), [at])) for b in batches)
+        for batch in text_slices(named, "text", _SLICE_BYTES):
             languages, score = model.predict(batch.column("text"))
             known = batch.column("lettered")
             yield pa.RecordBatch.from_arrays(
