@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import argparse
 
-from storecast.plans import anomalies, curate, forecast, ingest, reconcile, retrieval, routing, serving, training
+from storecast.plans import (anomalies, calibration, curate, forecast, ingest, reconcile, retrieval, routing, serving,
+                             training)
 from storecast.session import build_session
-from storecast.streaming import anomaly_stream, ingest_stream, route_stream, score_stream, search_stream
+from storecast.streaming import anomaly_stream, ingest_stream, live_features, route_stream, score_stream, search_stream
 
 JOBS = {
     "curate": curate.curated_sales,
@@ -35,6 +36,8 @@ JOBS = {
     "forecast": forecast.next_week_forecasts,
     "serve": serving.served_predictions,
     "served-accuracy": serving.served_accuracy,
+    "explain": serving.explained_predictions,
+    "calibrate": calibration.calibrated_requests,
     "embed-catalog": retrieval.embedded_catalog,
     "index-catalog": retrieval.indexed_catalog,
     "upsert-knowledge": retrieval.upserted_knowledge,
@@ -42,8 +45,10 @@ JOBS = {
     "refresh-and-search": retrieval.refreshed_index_answers,
     "search": retrieval.searched_documents,
     "search-approx": retrieval.approx_cosine_hits,
+    "search-growing-index": retrieval.growing_index_hits,
     "route": routing.routed_messages,
     "ingest-stream": ingest_stream.streamed_sales_log,
+    "live-features": live_features.live_features,
     "anomaly-stream": anomaly_stream.streamed_outliers,
     "score-stream": score_stream.streamed_predictions,
     "search-stream": search_stream.streamed_answers,
