@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import argparse
 
-from storecast.plans import (anomalies, calibration, curate, forecast, ingest, reconcile, retrieval, routing, serving,
-                             training)
+from storecast.plans import (anomalies, calibration, curate, curated_updates, drift, forecast, growth, ingest,
+                             reconcile, retrieval, routing, service_setup, serving, training)
 from storecast.session import build_session
 from storecast.streaming import anomaly_stream, ingest_stream, live_features, route_stream, score_stream, search_stream
 
@@ -25,9 +25,12 @@ JOBS = {
     "validate-uploads": ingest.validated_sales_requests,
     "ingest": ingest.ingested_sales,
     "curate-with-ingest": ingest.curated_with_ingested_saved,
+    "update-curated": curated_updates.refreshed_curated_sales,
+    "like-for-like": growth.like_for_like_sales,
     "duplicate-uploads": ingest.duplicate_uploads,
     "late-uploads": ingest.late_uploads,
     "reconcile-sales": reconcile.reconciled_sales,
+    "set-up": service_setup.set_up_service,
     "train": training.trained_metrics,
     "evaluate": training.saved_model_metrics,
     "refresh-model": training.refreshed_metrics,
@@ -36,6 +39,7 @@ JOBS = {
     "forecast": forecast.next_week_forecasts,
     "serve": serving.served_predictions,
     "served-accuracy": serving.served_accuracy,
+    "feature-drift": drift.feature_drift,
     "explain": serving.explained_predictions,
     "calibrate": calibration.calibrated_requests,
     "embed-catalog": retrieval.embedded_catalog,
