@@ -64,7 +64,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10, slic
     Both tables hold ``id`` (long) and ``vector`` (array of whole numbers).
     Returns ``query_id``, ``rank``, ``vec_id``, ``score``; ties go to the
     smaller id; a query gets fewer rows if there are fewer candidates.
-    Vectors shorter than the longest count as padded with zeros.
+    Vectors shorter than the longest count as padded with zeros, other columns
+    are ignored, and an empty table gives no rows.
     """
     width = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
     slices = min(slices, width)

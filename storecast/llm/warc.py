@@ -107,7 +107,8 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, archive_by
     """Write ``pages`` (``page_id``, ``url``, ``html``) as whole-file gzip archives; one row per archive.
 
     Of equal payloads of at least ``min_bytes``, the largest page id is stored
-    and the others are revisits of it.  Files are named at random and count
+    and the others are revisits of it.  Null pages count as empty, repeated rows
+    are written each, and other columns are ignored.  Files are named at random and count
     only once listed in the result, so a task that runs twice does no harm.
     """
     def run(batches):
@@ -152,8 +153,29 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
     return stored(spread.mapInArrow(run, "archive string"), "archives")
 
 
-def read_archives(archives: DataFrame, folder: str, records_per_task: int = 4096) -> DataFrame:
-    """Every record of normalised archives, fetched by the offsets of their sidecars."""
+def read_members(source: BinaryIO, lengths: list[int], payloads: bool = True,
+                 batch_bytes: int = 1 << 24) -> Iterator[pa.RecordBatch]:
+    """Parse the next members of an archive, as batches of about ``batch_bytes``
+    inflated bytes; a longer record has a batch to itself."""
+    found, held = [], 0
+    for length in lengths:
+        data = zlib.decompress(source.read(length), 31)
+        if found and held + len(data) > batch_bytes:
+            yield pa.RecordBatch.from_pylist(found, _RECORD)
+            found, held = [], 0
+        fields = parse(data)
+        found.append(fields if payloads else fields | {"payload": None})
+        held += len(data)
+    if found:
+        yield pa.RecordBatch.from_pylist(found, _RECORD)
+
+
+def read_archives(archives: DataFrame, folder: str, records_per_task: int = 4096, payloads: bool = True) -> DataFrame:
+    """Every record of normalised archives, fetched by the offsets of their sidecars.
+
+    A record without a page id has a null one; revisits have a null payload, and so
+    has every record when ``payloads`` is false.  No archives give no rows.
+    """
     def places(batches):
         files, _ = fs.FileSystem.from_uri(folder)
         for batch in batches:
@@ -169,12 +191,9 @@ def read_archives(archives: DataFrame, folder: str, records_per_task: int = 4096
         files, _ = fs.FileSystem.from_uri(folder)
         for batch in batches:
             for part in batch.to_pylist():
-                found = []
                 with files.open_input_file(part["archive"]) as source:
                     source.seek(part["offset"])
-                    for length in part["lengths"]:
-                        found.append(parse(zlib.decompress(source.read(length), 31)))
-                yield pa.RecordBatch.from_pylist(found, _RECORD)
+                    yield from read_members(source, part["lengths"], payloads)
 
     return (archives.mapInArrow(places, "archive string, offset long, lengths array<long>")
             .repartition("archive", "offset")
@@ -210,5 +229,5 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = workspace(spark, "llm", "warc", fresh=True)
     raw = write_archives(read_table(spark, tables_dir, "pages"), f"{folder}/raw")
     normal = normalise_archives(raw, f"{folder}/records")
-    return read_archives(normal, folder).select("page_id", "payload_bytes", "payload_digest", "record_type",
-                                                "refers_to")
+    return read_archives(normal, folder, payloads=False).select("page_id", "payload_bytes", "payload_digest",
+                                                                "record_type", "refers_to")
