@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 
 from storecast.plans import (anomalies, calibration, curate, curated_updates, drift, forecast, growth, ingest,
-                             reconcile, retrieval, routing, service_setup, serving, training)
+                             reconcile, retrieval, routing, service_setup, serving, store_forecast, training)
 from storecast.session import build_session
 from storecast.streaming import anomaly_stream, ingest_stream, live_features, route_stream, score_stream, search_stream
 
@@ -37,6 +37,7 @@ JOBS = {
     "feature-importances": training.feature_ranking,
     "score": serving.batch_scores,
     "forecast": forecast.next_week_forecasts,
+    "forecast-amounts": store_forecast.store_forecasts,
     "serve": serving.served_predictions,
     "served-accuracy": serving.served_accuracy,
     "feature-drift": drift.feature_drift,
