@@ -1,9 +1,11 @@
-"""Near-duplicate embeddings by a pigeonhole join over subspaces.
-
-Unit vectors with cosine c lie at squared distance 2 - 2c.  After a rotation
-the dimensions are cut into blocks; a pair within the distance stays within a
-proportional share of it in at least one block.  Each block is range-joined
-under its share, and what it finds is verified on the whole vectors.
+"""Near-duplicate embeddings by a range join along the axis of largest spread.
+
+Unit vectors with cosine c lie at distance sqrt(2 - 2c), and no further apart
+along any axis.  The vectors are cut into ranges of like size along one axis;
+every two ranges within that distance meet in one task, which compares their
+vectors by matrix products and verifies what it finds in double precision.
+A vector travels once for each range it may have a neighbour in, so ranges are
+as large as a task's memory allows.
 """
 
 from __future__ import annotations
@@ -13,12 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storecast.llm.common import connected_components, local_roots, split_groups, stored, whole_groups
+from storecast.llm.common import connected_components, local_roots, stored
 from storecast.llm.vectors import finite, matrix
 from storecast.sources.tables import read_table
 
-_SLACK = 1 + 1e-5
+_ROUNDING = 1e-5
 _VERIFIED_AT_ONCE = 1 << 15
+_COMPARED_AT_ONCE = 1 << 23
+_LEAST_ROWS = 4096
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -27,8 +31,8 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
-    """Axes of the largest spread of all unit vectors first, as columns."""
+def _widest_axis(vectors: DataFrame, width: int) -> np.ndarray:
+    """The axis along which the unit vectors spread most."""
     def run(batches):
         total = np.zeros((width, width))
         for batch in batches:
@@ -41,78 +45,74 @@ def _principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
     moment = np.zeros(width * width)
     for row in sums.collect():
         moment[row["at"]] = row["sum"]
-    return np.linalg.eigh(moment.reshape(width, width))[1][:, ::-1]
-
-
-class _Blocks:
-    """Rotation into blocks, and each block's share of the squared distance."""
+    return np.linalg.eigh(moment.reshape(width, width))[1][:, -1]
 
-    def __init__(self, axes: np.ndarray, cosine: float, block_width: int):
-        width = axes.shape[0]
-        n = -(-width // block_width)
-        # Dealt round robin, every block leads with an axis of large spread.
-        self.parts = [np.arange(b, width, n) for b in range(n)]
-        self.axes = axes
-        self.shares = [(2 - 2 * cosine) * len(p) / width * _SLACK for p in self.parts]
 
-    def cells(self, rotated: np.ndarray) -> list[np.ndarray]:
-        """Band of each vector on each block's leading axis; near pairs are at most one band apart."""
-        return [np.floor(rotated[:, p[0]] / (np.sqrt(s) * _SLACK)).astype(np.int64)
-                for p, s in zip(self.parts, self.shares)]
+def _ranges(n: int, range_rows: int, cores: int) -> int:
+    """Ranges of at most about ``range_rows`` rows, and enough for every core to get a pair of them."""
+    busy = int(np.ceil(np.sqrt(4 * cores)))
+    return max(-(-n // range_rows), min(busy, -(-n // min(_LEAST_ROWS, range_rows))), 1)
 
-    def first_found(self, difference: np.ndarray) -> np.ndarray:
-        """For differences of rotated pairs: the first block whose share they keep."""
-        squares = difference * difference
-        kept = np.stack([squares[:, p].sum(axis=1) <= s for p, s in zip(self.parts, self.shares)])
-        return np.where(kept.any(axis=0), kept.argmax(axis=0), -1)
 
-
-def linked_vectors(vectors: DataFrame, cosine: float = 0.95, block_width: int = 16,
-                   tile_rows: int = 12288) -> DataFrame:
+def linked_vectors(vectors: DataFrame, cosine: float = 0.95, range_rows: int = 1 << 16) -> DataFrame:
     """Links among distinct ``vectors`` (``node`` long, ``copies`` long, ``vector`` array).
 
     Returns ``node``, ``links`` (rows it is linked with, copies of the others
     counted) and ``root`` (a node of the same component), possibly several rows
-    per node.  A pair is counted in the first block that finds it.
+    per node.  Every pair of vectors meets in one task at most.
     """
-    width = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
-    blocks = _Blocks(_principal_axes(vectors, width), cosine, block_width)
+    n, width = vectors.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
+    width = width or 1
+    axis, reach = _widest_axis(vectors, width), np.sqrt(2 - 2 * cosine)
+    # Vectors at the same place on the axis are spread a little, so that they fill several ranges.
+    spread = reach / 64
+    reach = (reach + spread) * (1 + _ROUNDING)
+    doubtful = max(_ROUNDING, width * 2.0 ** -22)
 
     def place(batches):
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            rotated = (_unit(matrix(batch.column("vector"), width)) @ blocks.axes).astype(np.float32)
-            turned = pa.FixedSizeListArray.from_arrays(pa.array(rotated.ravel()), width).cast(pa.list_(pa.float32()))
-            for b, band in enumerate(blocks.cells(rotated)):
-                for home in (True, False):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(band), b, np.int32)), pa.array(band - (not home)),
-                         pa.array(np.full(len(band), home)), *(batch.column(c) for c in ("node", "copies", "vector")),
-                         turned], ["block", "band", "home", "node", "copies", "vector", "rotated"])
-
-    def compare(table: pa.Table):
-        node, copies, home = (table[c].to_numpy() for c in ("node", "copies", "home"))
-        b = table["block"][0].as_py()
-        unit, rotated = _unit(matrix(table["vector"], width)), matrix(table["rotated"], width)
+            if batch.num_rows:
+                at = _unit(matrix(batch.column("vector"), width)) @ axis
+                at += spread * (batch.column("shift").to_numpy() / 1024)
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("node", "copies", "vector")), pa.array(at)],
+                                                 ["node", "copies", "vector", "at"])
+
+    shifted = vectors.select("node", "copies", "vector", F.pmod(F.xxhash64("node"), F.lit(1024)).alias("shift"))
+    placed = stored(shifted.mapInArrow(place, "node long, copies long, vector array<float>, at double"), "places")
+    parts = _ranges(n, range_rows, vectors.sparkSession.sparkContext.defaultParallelism)
+    cuts = placed.approxQuantile("at", [i / parts for i in range(1, parts)], 0.1 / parts) if parts > 1 and n else []
+    bounds = F.array(*[F.lit(c) for c in cuts]).cast("array<double>")
+
+    def part(at):
+        return F.size(F.filter(bounds, lambda cut: cut < at))
+
+    # Ranges i <= j meet in tile j * (j + 1) / 2 + i.
+    own, other = F.col("own"), F.col("other")
+    low, high = F.least(own, other), F.greatest(own, other)
+    tiles = (placed.withColumn("own", part(F.col("at")))
+             .withColumn("other", F.explode(F.sequence(part(F.col("at") - reach), part(F.col("at") + reach))))
+             .select((high * (high + 1) / 2 + low).cast("int").alias("tile"), (own <= other).alias("left"),
+                     (own >= other).alias("right"), "node", "copies", "vector"))
+
+    def compare(table: pa.Table) -> pa.RecordBatch:
+        node, copies = table["node"].to_numpy(), table["copies"].to_numpy()
         left, right = (np.flatnonzero(table[c].to_numpy()) for c in ("left", "right"))
         both = len(left) == len(right) == len(node)
-        part = np.ascontiguousarray(rotated[:, blocks.parts[b]])
-        norm = (part * part).sum(axis=1)
+        unit = _unit(matrix(table["vector"], width))
+        rough = unit.astype(np.float32)
+        facing = rough[right].T
         links, root = np.zeros(len(node), np.int64), np.arange(len(node))
-        for start in range(0, len(left), 512):
-            some = left[start:start + 512]
-            apart = norm[some][:, None] + norm[right] - 2 * part[some] @ part[right].T
-            i, j = np.nonzero(apart <= blocks.shares[b] + 1e-5)
-            i, j = some[i], right[j]
-            wanted = (home[i] | home[j]) & (node[i] != node[j])
+        step = max(1, _COMPARED_AT_ONCE // max(len(right), 1))
+        for start in range(0, len(left), step):
+            some = left[start:start + step]
+            # Within one range, each pair is looked at from its first row.
+            first = start if both else 0
+            i, j = np.divmod(np.flatnonzero(rough[some] @ facing[:, first:] >= cosine - doubtful), len(right) - first)
+            i, j = some[i], right[j + first]
             if both:
-                wanted &= i < j
-            i, j = i[wanted], j[wanted]
+                i, j = i[i < j], j[i < j]
             for at in range(0, len(i), _VERIFIED_AT_ONCE):
                 a, c = i[at:at + _VERIFIED_AT_ONCE], j[at:at + _VERIFIED_AT_ONCE]
-                mine = blocks.first_found(rotated[a].astype(np.float64) - rotated[c]) == b
-                a, c = a[mine], c[mine]
                 near = np.einsum("ij,ij->i", unit[a], unit[c]) >= cosine
                 a, c = a[near], c[near]
                 np.add.at(links, a, copies[c])
@@ -123,16 +123,12 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.95, block_width: int =
                                            pa.array(node[root[found]])], ["node", "links", "root"])
 
     def run(batches):
-        for table in whole_groups(batches, "tile", 1):
-            _, starts = np.unique(table["tile"].to_numpy(), return_index=True)
-            for start, end in zip(starts, np.append(starts[1:], len(table))):
-                yield compare(table.slice(start, end - start).combine_chunks())
-
-    placed = vectors.mapInArrow(place, "block int, band long, home boolean, node long, copies long, "
-                                       "vector array<float>, rotated array<float>")
-    placed = stored(placed, "bands").withColumn("cell", F.struct("block", "band"))
-    tiles = split_groups(placed, "cell", "node", tile_rows).drop("cell", "band")
-    return (tiles.repartition("tile").sortWithinPartitions("tile")
+        held = [batch for batch in batches if batch.num_rows]
+        if held:
+            yield compare(pa.Table.from_batches(held).combine_chunks())
+
+    # One partition holds one tile.
+    return (tiles.repartitionById(parts * (parts + 1) // 2, F.col("tile"))
             .mapInArrow(run, "node long, links long, root long"))
 
 

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from storecast.llm import warc
 from storecast.llm.chat import format_conversations, read_turn, render_turn
-from storecast.llm.embedding_dedup import near_duplicate_vectors
+from storecast.llm.embedding_dedup import _ranges, linked_vectors, near_duplicate_vectors
 from storecast.llm.mixing import leaf_budgets, mix, share_budget
 from storecast.llm.packing import pack_documents, plan_best_fit
 from storecast.llm.sharding import shard_by_size
@@ -175,6 +175,23 @@ def test_vector_links_equal_all_pairs(spark):
     assert near_duplicate_vectors(table.limit(0), "vec_id", "embedding").count() == 0
 
 
+def test_vectors_of_many_ranges_meet_once(spark):
+    rng = np.random.default_rng(5)
+    vectors = np.repeat(rng.normal(size=(60, 8)), 5, axis=0) + rng.normal(size=(300, 8)) * 0.15
+    vectors[:100, 0] = 0.0
+    vectors = vectors.astype("f4")
+    table = spark.createDataFrame([(i, 1 + i % 3, v.tolist()) for i, v in enumerate(vectors)],
+                                  "node long, copies long, vector array<float>")
+    unit = vectors / np.linalg.norm(vectors.astype("f8"), axis=1)[:, None]
+    near = unit @ unit.T >= 0.95
+    np.fill_diagonal(near, False)
+    want = near @ (1 + np.arange(300) % 3)
+    rows = linked_vectors(table, range_rows=20).groupBy("node").sum("links").collect()
+    assert dict(map(tuple, rows)) == {i: int(n) for i, n in enumerate(want) if n}
+    # A vector is sent to one task a range at most, so ten ranges for 600,000 vectors.
+    assert _ranges(600_000, 1 << 16, 12) == 10
+
+
 @pytest.mark.parametrize("scale", [1, 10**8])
 def test_top_products_equal_brute_force(spark, scale):
     rng = np.random.default_rng(6)
