@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from storecast.operators import knn
 
@@ -78,3 +79,13 @@ def test_many_equal_documents_tie_by_id(spark, metric):
     q, d = _frames(spark, [(1, [1.0, 2.0, 3.0], 3)], docs[::-1])
     hits = knn.exact_top_k(q, d, metric).orderBy("rank").collect()
     assert [r.doc_id for r in hits] == ["d0000", "d0001", "d0002"]
+
+
+def test_few_large_tiles_find_every_document(spark):
+    rows = spark.range(9_000)
+    vec = F.array(F.sin("id"), F.cos(F.col("id") * 3), F.sin(F.col("id") * 7)).cast("array<float>").alias("vec")
+    hits = knn.exact_top_k(rows.select(F.col("id").alias("qid"), vec, F.lit(1).alias("k")),
+                           rows.select(F.col("id").cast("string").alias("doc_id"), vec))
+    assert hits.filter("cast(qid as string) = doc_id").count() == 9_000
+    # Each row is sent once for every tile of the other side.
+    assert knn.tile_counts(400_000, 354_500, cores=12) == (8, 3)
