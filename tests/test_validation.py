@@ -2,6 +2,7 @@ import json
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from storecast.plans import ingest
 
@@ -130,3 +131,18 @@ def test_upload_reports_match_reference_sql(spark, sf01, fn, sql):
     got = getattr(ingest, fn)(spark, sf01).collect()
     want = duck_rows(sf01, read_sql(plans_file, sql))
     assert canon(got) == canon(want)
+
+
+def test_tasks_grow_in_number_not_in_length(spark, tmp_path, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    # Bodies made up for the test.
+    rows = spark.range(cores * 40).selectExpr("id AS request_id", "'s' AS sender", "current_timestamp() AS received_at",
+                                              "'{\"records\": []}' AS body")
+    rows.repartition(cores).write.parquet(f"{tmp_path}/uploads")
+    monkeypatch.setattr(ingest, "REQUESTS_PER_TASK", 10)
+    checked = ingest.checked_requests(spark.read.parquet(f"{tmp_path}/uploads")).persist()
+    try:
+        per_task = checked.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+        assert per_task <= 20 and checked.filter("accepted").count() == cores * 40
+    finally:
+        checked.unpersist()
