@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from functools import lru_cache
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -32,24 +33,37 @@ class WordEncoder:
     """Token ids of texts, encoding each distinct word once.
 
     For tokenizers that never join characters across white space.  Words seen
-    before are remembered, up to a bound; then the memory starts afresh.
+    before are remembered, up to a bound; then only those that keep coming back
+    stay, as most different words of a text are rare.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self._forget()
-
-    def _forget(self) -> None:
         self.number: dict[str, int] = {}
         self.ids = np.empty(1 << 16, np.int32)
         self.ends = np.zeros(1 << 16, np.int64)
+        self.uses = np.zeros(1 << 16, np.int32)
+
+    def _forget_rare(self) -> None:
+        """Keep words that were met more than once, at most half the bound, the most used first."""
+        known = len(self.number)
+        uses = self.uses[:known]
+        least = max(2, int(np.partition(uses, known - _WORDS_KEPT // 2)[known - _WORDS_KEPT // 2]) + 1)
+        kept = uses >= least
+        length = np.diff(self.ends[:known + 1])
+        ids = self.ids[:self.ends[known]][np.repeat(kept, length)]
+        self.number = {word: i for i, word in enumerate(compress(self.number, kept.tolist()))}
+        self.ids = np.concatenate([ids, np.empty(1 << 16, np.int32)])
+        self.ends = np.concatenate([[0], np.cumsum(length[kept]), np.zeros(1 << 16, np.int64)])
+        # Earlier uses count half, so that words of other texts can take their place.
+        self.uses = np.concatenate([uses[kept] // 2, np.zeros(1 << 16, np.int32)])
 
     def _learn(self, words: list[str]) -> None:
         used, known = int(self.ends[len(self.number)]), len(self.number)
         for start in range(0, len(words), _WORDS_AT_ONCE):
             some = words[start:start + _WORDS_AT_ONCE]
             encoded = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
-            begins = np.fromiter((a for a, _ in encoded.offsets), np.int64, len(encoded.ids))
+            begins = np.fromiter(chain.from_iterable(encoded.offsets), np.int64, 2 * len(encoded))[::2]
             # Each word owns the tokens that begin before the next word does.
             nexts = np.cumsum([len(w) + 1 for w in some])
             ends = used + np.searchsorted(begins, nexts)
@@ -58,6 +72,7 @@ class WordEncoder:
                 self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
             while known + len(some) >= len(self.ends):
                 self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
+                self.uses = np.concatenate([self.uses, np.zeros_like(self.uses)])
             self.ids[used - len(begins):used] = encoded.ids
             self.ends[known + 1:known + 1 + len(some)] = ends
             known += len(some)
@@ -69,9 +84,10 @@ class WordEncoder:
         words = split.flatten().dictionary_encode()
         distinct = words.dictionary.to_pylist()
         if len(self.number) > _WORDS_KEPT:
-            self._forget()
+            self._forget_rare()
         self._learn([w for w in distinct if w not in self.number])
         number = np.fromiter(map(self.number.__getitem__, distinct), np.int64, len(distinct))
+        self.uses[number] += 1
         number = number[words.indices.to_numpy()] if len(distinct) else number
         start, length = self.ends[number], self.ends[number + 1] - self.ends[number]
         before = np.concatenate([[0], np.cumsum(length)])

@@ -5,6 +5,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,6 +15,7 @@ from storecast.llm import warc
 from storecast.llm.chat import format_conversations, read_turn, render_turn
 from storecast.llm.embedding_dedup import _ranges, linked_vectors, near_duplicate_vectors
 from storecast.llm.mixing import leaf_budgets, mix, share_budget
+from storecast.llm import packing
 from storecast.llm.packing import pack_documents, plan_best_fit
 from storecast.llm.sharding import shard_by_size
 from storecast.llm.topk import top_inner_products
@@ -207,3 +209,21 @@ def test_top_products_equal_brute_force(spark, scale):
     assert sorted(map(tuple, got)) == want
     few = table.filter("id < 3")
     assert top_inner_products(few, few, k=5).count() == 6
+
+
+def test_encoder_keeps_frequent_words_when_it_forgets_rare_ones(monkeypatch):
+    monkeypatch.setattr(packing, "_WORDS_KEPT", 40)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, tokenizer = packing.WordEncoder(path), Tokenizer.from_file(path)
+    # Words made up for the test: three that come in every text, and thirty that never come again.
+    texts = [" ".join(["steady", "Lamp,", "été", *(f"rare{i}x{j}" for j in range(30))]) for i in range(8)]
+    for text in texts:
+        ids, counts = encoder.encode(pa.array([text, None]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert counts.tolist() == [len(ids), 0]
+    assert len(encoder.number) < 80
+    learned = []
+    monkeypatch.setattr(encoder, "_learn", learned.extend)
+    encoder.encode(pa.array(["steady Lamp, été"]))
+    assert learned == []
+    assert set(encoder.number) == {"steady", "Lamp,", "été", ""}
