@@ -4,6 +4,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from storecast.operators import validation
 from storecast.plans import ingest
 
 FIELDS = ["store", "date", "weekly_sales", "holiday_flag", "temperature", "fuel_price", "cpi", "unemployment"]
@@ -146,3 +147,20 @@ def test_tasks_grow_in_number_not_in_length(spark, tmp_path, monkeypatch):
         assert per_task <= 20 and checked.filter("accepted").count() == cores * 40
     finally:
         checked.unpersist()
+
+
+def test_each_field_of_a_record_is_looked_up_once():
+    problems = str(validation.record_problems(F.col("e")))
+    assert all(problems.count(f"$.{name}") == 1 for name in validation.RECORD_FIELDS)
+
+
+def test_reasons_name_what_is_wrong(spark):
+    # Bodies made up for the test, most of them broken on purpose.
+    good = '{"store": 1, "date": "x", "weekly_sales": 1, "holiday_flag": 0, "temperature": 1, "fuel_price": 1, "cpi": 1, "unemployment": 1}'
+    cases = [(None, "null body"), ("[1", "malformed JSON"), ("[1]", "body is not a JSON object"), ("null", "body is not a JSON object"),
+             ('{"records": 5}', "no records array"), (f'{{"records": [{good}, 7]}}', "record 1: bad not an object"),
+             (f'{{"records": [{good.replace("1}", "null}")}]}}', "record 0: bad unemployment"),
+             (f'{{"records": [{good}]}}', None)]
+    rows = spark.createDataFrame([(i, body) for i, (body, _) in enumerate(cases)], "request_id long, body string")
+    got = validation.check_sales_requests(rows).orderBy("request_id").collect()
+    assert [r.reason for r in got] == [reason for _, reason in cases]
