@@ -4,8 +4,9 @@ Building fits cell centres and code books once, on a bounded sample.  Every
 document is filed under its nearest centre with a short code: for each of
 ``parts`` slices of its offset from the centre, the number of the nearest of at
 most 256 code words.  Documents that come later are coded with the same centres
-and code books and appended, so nothing is rebuilt.  A search reads the codes
-in the cells nearest to each query, and full vectors only for its shortlist.
+and code books and appended, so nothing is rebuilt.  A search compares each query
+with the codes in its nearest cells, and with full vectors only for its shortlist.
+Both happen in the same task, so no shortlist is ever sent.
 """
 
 from __future__ import annotations
@@ -15,11 +16,12 @@ import posixpath
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storecast.operators.knn import tiled_hits
+from storecast.operators import knn
 from storecast.sources.versions import current_version, make_current, new_version
 
 SAMPLE_ROWS = 50_000
@@ -90,36 +92,12 @@ class _Books:
 
         return docs.select("doc_id", F.col("vec").cast("array<float>").alias("vec")).mapInPandas(run, _FILED)
 
-    def probes(self, queries: DataFrame, n_probe: int) -> DataFrame:
-        """Each query (qid, vec, k) once for each of its nearest cells."""
-        def run(batches):
-            for pdf in batches:
-                if len(pdf):
-                    rows = _unit(pdf["vec"])
-                    near = np.argsort(-rows @ self.centres.T + (self.centres ** 2).sum(axis=1) / 2, axis=1,
-                                      kind="stable")[:, :n_probe]
-                    out = pdf.loc[pdf.index.repeat(near.shape[1])].reset_index(drop=True)
-                    yield out.assign(_cell=near.ravel().astype(np.int32))
-
-        return queries.mapInPandas(run, T.StructType([*queries.schema.fields, T.StructField("_cell", T.IntegerType())]))
-
-    def shortlist(self, per_hit: int, least: int):
-        """Scores of a tile by code: the query's product with the centre and with each code word."""
-        def run(key, q: pd.DataFrame, d: pd.DataFrame) -> pd.DataFrame:
-            rows = _unit(q["vec"]) if len(q) and len(d) else np.empty((0, self.bounds[-1]))
-            score = np.repeat((rows @ self.centres[key[0]])[:, None], len(d), axis=1)
-            best = np.empty((0, 0), np.int64)
-            if len(rows):
-                codes = np.array(d["vec"].tolist(), np.int64)
-                for part, (own, words) in enumerate(zip(self.slices(rows), self.words)):
-                    score += (own @ words.T)[:, codes[:, part]]
-                n = min(max(per_hit * int(q["k"].max()), least), len(d))
-                best = np.argpartition(-score, n - 1, axis=1)[:, :n]
-            at = np.repeat(np.arange(len(rows)), best.shape[1])
-            return pd.DataFrame({"qid": q["qid"].to_numpy(np.int64)[at], "k": q["k"].to_numpy(np.int32)[at],
-                                 "doc_id": d["doc_id"].to_numpy(object)[best.ravel()],
-                                 "score": score[at, best.ravel()]})
-        return run
+    def decoded(self, cell: np.ndarray, code: np.ndarray) -> np.ndarray:
+        """The vectors that cells and codes stand for."""
+        rows = self.centres.astype(np.float32)[cell]
+        for part, (a, b) in enumerate(zip(self.bounds, self.bounds[1:])):
+            rows[:, a:b] += self.words[part].astype(np.float32)[code[:, part]]
+        return rows
 
 
 def _books(spark: SparkSession, version: str) -> _Books:
@@ -193,20 +171,13 @@ def search_index(queries: DataFrame, path: str, n_probe: int | None = None, per_
         return spark.createDataFrame([], "qid long, rank int, doc_id string, score double")
     books = _books(spark, version)
     n_probe = n_probe or max(4, math.ceil(2 * math.sqrt(len(books.centres))))
-    codes = held.select("doc_id", F.col("code").alias("vec"), F.col("cell").alias("_cell"))
-    probed = books.probes(queries.select("qid", "vec", "k"), n_probe).checkpoint()
-    by_code = Window.partitionBy("qid").orderBy(F.desc("score"), "doc_id")
-    short = (tiled_hits(probed, codes, books.shortlist(per_hit, least))
-             .withColumn("_at", F.row_number().over(by_code))
-             .filter(F.col("_at") <= F.greatest(F.lit(per_hit) * F.col("k"), F.lit(least))).select("qid", "doc_id", "k"))
-
-    def product(a: str, b: str):
-        return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda s, x: s + x)
-
-    # Lengths are taken before the joins, once a vector instead of once a pair.
-    full = held.select("doc_id", F.col("vec").alias("_doc"), F.sqrt(product("vec", "vec")).alias("_long"))
-    asked = queries.select("qid", F.col("vec").alias("_query"), F.sqrt(product("vec", "vec")).alias("_wide"))
-    pairs = (short.join(full, "doc_id").join(asked, "qid")
-             .withColumn("score", product("_query", "_doc") / (F.col("_wide") * F.col("_long"))))
-    return (pairs.withColumn("rank", F.row_number().over(by_code)).filter(F.col("rank") <= F.col("k"))
-            .select("qid", "rank", "doc_id", "score"))
+    n_probe = min(n_probe, len(books.centres))
+
+    def best(asked: pa.Table, found: pa.Table):
+        shown = books.decoded(found["_cell"].to_numpy(), knn.matrix(found, "code"))
+        return knn.best_in_cells(asked, found, books.centres, n_probe, shown,
+                                 np.maximum(per_hit * asked["k"].to_numpy(), least))
+
+    tiles = knn.cell_tile_counts(queries.count(), held.count(), spark.sparkContext.defaultParallelism)
+    return knn.tiled_top_k(queries.select("qid", "vec", "k"),
+                           held.select("doc_id", "vec", "code", F.col("cell").alias("_cell")), tiles, best)

@@ -2,6 +2,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from storecast.operators import knn, vector_index
@@ -49,3 +50,22 @@ def test_index_grows_and_keeps_its_books(spark, tmp_path):
     want = knn.exact_top_k(queries, docs)
     assert [tuple(r)[:3] for r in every.orderBy("qid", "rank").collect()] == [
         tuple(r)[:3] for r in want.orderBy("qid", "rank").collect()]
+
+
+def test_search_sends_no_row_for_each_cell_that_a_query_visits():
+    q_tiles, d_tiles = knn.cell_tile_counts(400_000, 354_500, cores=12)
+    assert q_tiles * d_tiles >= 12 and q_tiles * 354_500 + d_tiles * 400_000 < 3_000_000
+    rng = np.random.default_rng(4)
+    docs, queries = rng.normal(size=(500, 6)).astype("f4"), rng.normal(size=(40, 6)).astype("f4")
+    k, centres = np.arange(40) % 5 + 1, rng.normal(size=(9, 6))
+    # One crowded cell, one without documents.
+    cell = np.where(np.arange(500) % 3, 2, np.arange(500) % 8).astype("i4")
+    asked = pa.table({"vec": queries.tolist(), "k": k})
+    found = pa.table({"vec": docs.tolist(), "_cell": cell})
+    unit = docs / np.linalg.norm(docs, axis=1)[:, None]
+    row, doc, score = map(np.concatenate, zip(*knn.best_in_cells(asked, found, centres, 4, unit, k, 1e-4)))
+    near = np.argsort((centres ** 2).sum(axis=1) / 2 - (queries / np.linalg.norm(queries, axis=1)[:, None]) @ centres.T)[:, :4]
+    for i in range(40):
+        cosine = np.where(np.isin(cell, near[i]), unit @ queries[i] / np.linalg.norm(queries[i]), -np.inf)
+        best = [j for j in np.argsort(-cosine)[:k[i]] if cosine[j] > -np.inf]
+        assert doc[row == i].tolist() == best and np.allclose(score[row == i], cosine[best], atol=1e-6)
