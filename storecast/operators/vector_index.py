@@ -178,6 +178,7 @@ def search_index(queries: DataFrame, path: str, n_probe: int | None = None, per_
         return knn.best_in_cells(asked, found, books.centres, n_probe, shown,
                                  np.maximum(per_hit * asked["k"].to_numpy(), least))
 
-    tiles = knn.cell_tile_counts(queries.count(), held.count(), spark.sparkContext.defaultParallelism)
+    tiles = knn.tile_counts(queries.count(), held.count(), spark.sparkContext.defaultParallelism,
+                            knn.CELL_TILE_ROWS, knn.CELL_TILE_ROWS)
     return knn.tiled_top_k(queries.select("qid", "vec", "k"),
                            held.select("doc_id", "vec", "code", F.col("cell").alias("_cell")), tiles, best)

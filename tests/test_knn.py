@@ -88,4 +88,4 @@ def test_few_large_tiles_find_every_document(spark):
                            rows.select(F.col("id").cast("string").alias("doc_id"), vec))
     assert hits.filter("cast(qid as string) = doc_id").count() == 9_000
     # Each row is sent once for every tile of the other side.
-    assert knn.tile_counts(400_000, 354_500, cores=12) == (8, 3)
+    assert knn.tile_counts(400_000, 354_500, 12, knn.QUERY_TILE_ROWS, knn.DOC_TILE_ROWS) == (4, 3)

@@ -53,7 +53,7 @@ def test_index_grows_and_keeps_its_books(spark, tmp_path):
 
 
 def test_search_sends_no_row_for_each_cell_that_a_query_visits():
-    q_tiles, d_tiles = knn.cell_tile_counts(400_000, 354_500, cores=12)
+    q_tiles, d_tiles = knn.tile_counts(400_000, 354_500, 12, knn.CELL_TILE_ROWS, knn.CELL_TILE_ROWS)
     assert q_tiles * d_tiles >= 12 and q_tiles * 354_500 + d_tiles * 400_000 < 3_000_000
     rng = np.random.default_rng(4)
     docs, queries = rng.normal(size=(500, 6)).astype("f4"), rng.normal(size=(40, 6)).astype("f4")
